@@ -12,7 +12,8 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from almoner.schema import struct
 
 
 def dec(value: str | int) -> Column:
@@ -95,5 +96,5 @@ def engagement_score(events: str | Column, hours: str | Column, present: str | C
 
 def shape(df: DataFrame, columns: str) -> DataFrame:
     """Select and cast to an output schema given as DDL (``"a bigint, b string"``)."""
-    schema = T.StructType.fromDDL(columns)
+    schema = struct(columns)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -12,7 +12,8 @@ from almoner.operators import ordered, rollups
 from almoner.operators.keys import IdSet, requested
 from almoner.sources.tables import Tables
 
-_ZERO_MONEY = F.lit(0).cast("decimal(25,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(25,2)")
 
 
 def top_ngos(t: Tables, n: int = 5) -> DataFrame:
@@ -49,7 +50,7 @@ def staff_performance(t: Tables, corrected: bool = False) -> DataFrame:
              .select("staff_id", "staff_name", "role", "ngo_name",
                      F.coalesce("projects_managed", F.lit(0)).alias("projects_managed"),
                      F.coalesce("total_budget_managed", F.lit(0)).alias("total_budget_managed"),
-                     F.coalesce("total_donations_raised", _ZERO_MONEY).alias("total_donations_raised")))
+                     F.coalesce("total_donations_raised", _zero_money()).alias("total_donations_raised")))
     ranked = ordered.rank_desc(staff, "total_donations_raised", "fundraising_rank", dense=True)
     budget_type = "decimal(25,2)" if corrected else "decimal(38,2)"
     return shape(ranked, f"staff_id bigint, staff_name string, role string, ngo_name string, "
@@ -69,7 +70,7 @@ def _ngo_counts(t: Tables) -> DataFrame:
                     F.coalesce("staff_count", F.lit(0)).alias("staff_count"),
                     F.coalesce("payroll", F.lit(0).cast("decimal(22,2)")).alias("total_payroll"),
                     F.coalesce("project_count", F.lit(0)).alias("project_count"),
-                    F.coalesce("raised", _ZERO_MONEY).alias("raised")))
+                    F.coalesce("raised", _zero_money()).alias("raised")))
 
 
 def ngo_efficiency(t: Tables, as_of: str | dt.datetime = "2025-12-31", corrected: bool = False) -> DataFrame:
@@ -167,7 +168,7 @@ def ngo_total_raised(t: Tables, ids: IdSet = None) -> DataFrame:
     keys = requested(t, ids, "ngo", "ngo_id")
     known = t.ngo.select("ngo_id", F.lit(True).alias("_known")).join(rollups.ngo_raised(t), "ngo_id", "left")
     out = keys.join(known, "ngo_id", "left").select(
-        "ngo_id", F.when(F.col("_known"), F.coalesce("raised", _ZERO_MONEY)).alias("total_raised"))
+        "ngo_id", F.when(F.col("_known"), F.coalesce("raised", _zero_money())).alias("total_raised"))
     return shape(out, "ngo_id bigint, total_raised decimal(25,2)")
 
 
@@ -186,7 +187,7 @@ def ngo_summary(t: Tables, ids: IdSet = None) -> DataFrame:
     reach = rollups.ngo_volunteers(t).groupBy("ngo_id").agg(F.count(F.lit(1)).alias("_v"))
     known = (t.ngo.select("ngo_id", "name", F.lit(True).alias("found"))
              .join(rollups.ngo_raised(t), "ngo_id", "left").join(reach, "ngo_id", "left")
-             .select("ngo_id", "name", "found", F.coalesce("raised", _ZERO_MONEY).alias("total_raised"),
+             .select("ngo_id", "name", "found", F.coalesce("raised", _zero_money()).alias("total_raised"),
                      F.coalesce("_v", F.lit(0)).alias("unique_volunteers")))
     out = keys.join(known, "ngo_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
     return shape(out, "ngo_id bigint, found boolean, name string, total_raised decimal(25,2), "

@@ -10,14 +10,15 @@ from almoner.operators import ordered, rollups
 from almoner.operators.keys import IdSet, requested
 from almoner.sources.tables import Tables
 
-_ZERO_HOURS = F.lit(0).cast("decimal(16,2)")
+def _zero_hours():
+    return F.lit(0).cast("decimal(16,2)")
 
 
 def volunteer_hours(t: Tables, ids: IdSet = None) -> DataFrame:
     """Hours per requested volunteer over every sign-up in any status; 0 if none."""
     keys = requested(t, ids, "volunteer", "volunteer_id")
     out = keys.join(rollups.volunteer_hours_by_id(t), "volunteer_id", "left").select(
-        "volunteer_id", F.coalesce("hours", _ZERO_HOURS).alias("total_hours"))
+        "volunteer_id", F.coalesce("hours", _zero_hours()).alias("total_hours"))
     return shape(out, "volunteer_id bigint, total_hours decimal(16,2)")
 
 
@@ -25,7 +26,7 @@ def _levels(t: Tables) -> DataFrame:
     """Every known volunteer with summed hours (0 if none) and level."""
     return (t.volunteer.select("volunteer_id")
             .join(rollups.volunteer_hours_by_id(t), "volunteer_id", "left")
-            .select("volunteer_id", F.coalesce("hours", _ZERO_HOURS).alias("hours"))
+            .select("volunteer_id", F.coalesce("hours", _zero_hours()).alias("hours"))
             .withColumn("status", volunteer_level("hours")))
 
 
@@ -103,7 +104,7 @@ def volunteer_profile(t: Tables) -> DataFrame:
     a = t.volunteer.select("volunteer_id").join(rollups.volunteer_activity(t), "volunteer_id", "left")
     a = a.select("volunteer_id",
                  F.coalesce("events_participated", F.lit(0)).alias("events_participated"),
-                 F.coalesce("total_hours", _ZERO_HOURS).alias("total_hours"),
+                 F.coalesce("total_hours", _zero_hours()).alias("total_hours"),
                  F.coalesce("times_present", F.lit(0)).alias("times_present"))
     out = a.withColumn("level", volunteer_level("total_hours")).withColumn(
         "engagement_score", engagement_score("events_participated", "total_hours", "times_present"))
@@ -197,7 +198,7 @@ def event_coverage(t: Tables) -> DataFrame:
     out = e.join(per_event, "event_id", "left").select(
         "event_id", "event_name", "event_date", "location",
         F.coalesce("volunteers_assigned", F.lit(0)).alias("volunteers_assigned"),
-        F.coalesce("total_hours", _ZERO_HOURS).alias("total_hours"),
+        F.coalesce("total_hours", _zero_hours()).alias("total_hours"),
         F.coalesce("attended", F.lit(0)).alias("attended"),
         F.coalesce("absent", F.lit(0)).alias("absent"),
         pct("attended", "volunteers_assigned").alias("attendance_rate_pct"))
@@ -228,7 +229,7 @@ def duplicate_signups(t: Tables) -> DataFrame:
     (the smallest ev_id) and the pair's total hours."""
     out = (t.event_volunteers.groupBy("event_id", "volunteer_id")
            .agg(F.count(F.lit(1)).alias("copies"), F.min("ev_id").alias("keep_ev_id"),
-                F.coalesce(F.sum("hours_volunteered"), _ZERO_HOURS).alias("hours_total"))
+                F.coalesce(F.sum("hours_volunteered"), _zero_hours()).alias("hours_total"))
            .where(F.col("copies") > 1))
     return shape(out, "event_id bigint, volunteer_id bigint, copies bigint, keep_ev_id bigint, "
                       "hours_total decimal(16,2)")

@@ -13,6 +13,42 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
+    "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+}
+
+
+def data_type(name: str) -> T.DataType:
+    """Spark type for a type name as used in this package (``decimal(p,s)`` included)."""
+    name = name.strip()
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def struct(columns) -> T.StructType:
+    """StructType from (name, type name) pairs, or from ``"a bigint, b decimal(15,2)"``."""
+    if isinstance(columns, str):
+        columns = [tuple(part.strip().split(" ", 1)) for part in _split_columns(columns)]
+    return T.StructType([T.StructField(c, data_type(t)) for c, t in columns])
+
+
+def _split_columns(text: str) -> list[str]:
+    parts, depth, current = [], 0, ""
+    for ch in text:
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+            continue
+        depth += ch == "("
+        depth -= ch == ")"
+        current += ch
+    parts.append(current)
+    return [p for p in parts if p.strip()]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -30,7 +66,7 @@ class TableSpec:
         return [c for c, _ in self.columns]
 
     def struct(self) -> T.StructType:
-        return T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in self.columns))
+        return struct(self.columns)
 
 
 # Stored tables: columns with Spark types, required (NOT NULL) columns, foreign
@@ -124,11 +160,11 @@ STORED_TABLES: tuple[TableSpec, ...] = (
 SPECS: dict[str, TableSpec] = {s.name: s for s in STORED_TABLES}
 
 # Incoming batches, in arrival order (seq).
-DONATION_INTAKE_SCHEMA = T.StructType.fromDDL(
+DONATION_INTAKE_SCHEMA = struct(
     "seq bigint, received_at timestamp_ntz, donation_id string, donor_id string, project_id string, "
     "donation_date string, amount string, payment_method string, status string, donation_comment string"
 )
-SIGNUP_REQUESTS_SCHEMA = T.StructType.fromDDL(
+SIGNUP_REQUESTS_SCHEMA = struct(
     "seq bigint, received_at timestamp_ntz, event_id bigint, volunteer_id bigint, "
     "hours_volunteered decimal(6,2), hours_given boolean"
 )
