@@ -194,11 +194,14 @@ def ngo_summary(t: Tables, ids: IdSet = None) -> DataFrame:
                       "unique_volunteers bigint")
 
 
-def approx_ngo_volunteer_reach(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct volunteers per NGO (HyperLogLog++, relative standard
-    deviation ``rsd``); exactly 0 for an NGO with no sign-up."""
+def approx_ngo_volunteer_reach(t: Tables, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct volunteers per NGO from HLL sketches with
+    2^lg_config_k buckets (relative standard error about 0.4% at the default,
+    exact up to coupon collisions for small counts); exactly 0 for an NGO with
+    no sign-up. Sketches merge, so partial sketches from partitions combine
+    without ever bringing the volunteer ids together."""
     linked = t.event_volunteers.select("event_id", "volunteer_id").join(rollups.event_ngo(t), "event_id")
-    est = linked.groupBy("ngo_id").agg(F.approx_count_distinct("volunteer_id", rsd).alias("_e"))
+    est = linked.groupBy("ngo_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_config_k)).alias("_e"))
     out = t.ngo.select("ngo_id").join(est, "ngo_id", "left").select(
         "ngo_id", F.coalesce(F.col("_e"), F.lit(0)).cast("double").alias("volunteer_estimate"))
     return shape(out, "ngo_id bigint, volunteer_estimate double")

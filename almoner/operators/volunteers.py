@@ -155,16 +155,20 @@ def project_skill_quartiles(t: Tables) -> DataFrame:
         "project_name", "project_id", F.col("total_skill_hours").desc_nulls_first(), F.col("skills").asc_nulls_last())
 
 
-def approx_project_skill_volunteers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct volunteers per (project, skills label), HyperLogLog++
-    with relative standard deviation ``rsd``; the pairs themselves are exact."""
+def approx_project_skill_volunteers(t: Tables, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct volunteers per (project, skills label) from HLL
+    sketches with 2^lg_config_k buckets; the pairs themselves are exact.
+
+    Small groups stay in the sketch's coupon-list mode, which is exact up to
+    hash collisions of 26-bit coupons; large groups have a relative standard
+    error of about 1.04 / sqrt(2^lg_config_k) (0.4% at the default)."""
     per_pair = t.event_volunteers.select("event_id", "volunteer_id")
     events = t.ngo_events.select("event_id", "project_id").join(
         t.projects.select("project_id"), "project_id", "left_semi")
     linked = (per_pair.join(events, "event_id")
               .join(t.volunteer.select("volunteer_id", "skills"), "volunteer_id"))
     out = linked.groupBy("project_id", "skills").agg(
-        F.approx_count_distinct("volunteer_id", rsd).cast("double").alias("volunteer_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_config_k)).cast("double").alias("volunteer_estimate"))
     return shape(out, "project_id bigint, skills string, volunteer_estimate double")
 
 
