@@ -153,20 +153,12 @@ def insert_expenses(spark: SparkSession, folder: str, batch: DataFrame, stored:
 def integrity_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Audit the stored tables: writes every violating row to ``audit`` (table,
     check, column, the row's key and offending value) and returns the number
-    of violations per check."""
+    of violations per check, counted from the written audit table."""
     out = _out(spark, out_dir, "integrity_audit")
-    done = _committed(spark, out, "audit", "counts")
-    if done is None:
-        t = read_tables(spark, folder)
-        rows = [bad.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                           F.lit(column).alias("column_name"),
-                           F.col(t[table].columns[0]).cast("bigint").alias("row_key"),
-                           F.col(column).cast("string").alias("value"))
-                for table, check, column, bad in integrity.audit_checks(t)]
-        write_table(reduce(DataFrame.unionByName, rows), f"{out}/audit")
-        write_table(integrity.integrity_audit(t), f"{out}/counts")
-        done = _committed(spark, out, "audit", "counts")
-    return shape(done[1], integrity.AUDIT_COLUMNS)
+    audit = read_if_committed(spark, f"{out}/audit")
+    if audit is None:
+        audit = write_table(integrity.violating_rows(read_tables(spark, folder)), f"{out}/audit")
+    return shape(integrity.count_violations(spark, audit), integrity.AUDIT_COLUMNS)
 
 
 # Reports written by the nightly run, one folder each.

@@ -235,8 +235,9 @@ def search_donations(spark: SparkSession, folder: str, **params: str) -> DataFra
 def check_donation_amount(spark: SparkSession, folder: str) -> DataFrame:
     """The amount rule over the upload's messages whose amount conforms (or is empty)."""
     intake = distinct_messages(read_tables(spark, folder).donation_intake)
+    cleaned = intake.select("seq", parse.clean(F.col("amount")).alias("amount"))
     amount, ok = parse.parse_decimal(F.col("amount"), 15, 2)
-    batch = intake.select("seq", amount.alias("amount"), ok.alias("_ok")).where("_ok").drop("_ok")
+    batch = cleaned.select("seq", amount.alias("amount"), ok.alias("_ok")).where("_ok").drop("_ok")
     return rules.check_donation_amount(batch)
 
 

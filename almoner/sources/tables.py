@@ -12,11 +12,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.schema import DONATION_INTAKE_SCHEMA, SIGNUP_REQUESTS_SCHEMA, SPECS
+
 TABLE_NAMES = (
     "ngo", "staff", "volunteer", "donor", "projects", "donation", "ngo_events",
     "event_tasks", "event_volunteers", "expenses", "donation_intake", "signup_requests",
 )
 
+DECLARED = {name: spec.struct() for name, spec in SPECS.items()}
+DECLARED["donation_intake"] = DONATION_INTAKE_SCHEMA
+DECLARED["signup_requests"] = SIGNUP_REQUESTS_SCHEMA
+
 
 class Tables:
     """Named DataFrames, read on first use.
@@ -40,7 +46,12 @@ class Tables:
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(f"table {name!r} is not in this bundle")
-            self._frames[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            reader = self.spark.read
+            schema = DECLARED.get(name)
+            if schema is not None:
+                # A declared schema: no footer reads to infer it, and a type drift fails loudly.
+                reader = reader.schema(schema)
+            self._frames[name] = reader.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
