@@ -229,3 +229,11 @@ def test_insert_expenses_job(spark, data_dir, scratch):
     assert got == {**{s: c for s, c in early.items() if c}, **capped}
     written = spark.read.parquet(f"{scratch}/expenses").count()
     assert written == stored.count() + sum(1 for c in got.values() if c is None)
+
+
+def test_close_tasks_of_chosen_events(spark):
+    t = hand_tables(spark)
+    tasks, closed = rules.close_event_tasks(t, ids=[1, 99])
+    assert sorted(tuple(r) for r in closed.collect()) == [(1, 1), (99, 0)]
+    assert {r["task_id"]: r["status"] for r in tasks.collect()} == {1: "COMPLETED", 2: "COMPLETED", 3: None,
+                                                                    4: "IN PROGRESS"}
