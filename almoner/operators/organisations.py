@@ -200,8 +200,12 @@ def approx_ngo_volunteer_reach(t: Tables, lg_config_k: int = 16) -> DataFrame:
     exact up to coupon collisions for small counts); exactly 0 for an NGO with
     no sign-up. Sketches merge, so partial sketches from partitions combine
     without ever bringing the volunteer ids together."""
-    linked = t.event_volunteers.select("event_id", "volunteer_id").join(rollups.event_ngo(t), "event_id")
-    est = linked.groupBy("ngo_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_config_k)).alias("_e"))
+    # One sketch per event first: the mass event's rows shrink to one sketch
+    # before any join, and the join to the NGO moves sketches, not sign-ups.
+    per_event = t.event_volunteers.groupBy("event_id").agg(F.hll_sketch_agg("volunteer_id", lg_config_k).alias("_s"))
+    per_ngo = per_event.join(rollups.event_ngo(t), "event_id").groupBy("ngo_id").agg(
+        F.hll_union_agg("_s").alias("_s"))
+    est = per_ngo.select("ngo_id", F.hll_sketch_estimate("_s").alias("_e"))
     out = t.ngo.select("ngo_id").join(est, "ngo_id", "left").select(
         "ngo_id", F.coalesce(F.col("_e"), F.lit(0)).cast("double").alias("volunteer_estimate"))
     return shape(out, "ngo_id bigint, volunteer_estimate double")

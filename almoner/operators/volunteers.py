@@ -40,7 +40,8 @@ def volunteer_status(t: Tables, ids: IdSet = None) -> DataFrame:
 
 def volunteer_history(t: Tables, ids: IdSet = None) -> DataFrame:
     """Each requested volunteer's sign-ups to existing events, with event name
-    and date, and their level; one row of NULL event columns when there are none."""
+    and date (a yyyy-MM-dd string), and their level; one row of NULL event
+    columns when there are none."""
     people = t.volunteer.select("volunteer_id", full_name().alias("full_name"))
     if ids is not None:
         people = people.join(requested(t, ids, "volunteer", "volunteer_id"), "volunteer_id", "left_semi")
@@ -51,21 +52,24 @@ def volunteer_history(t: Tables, ids: IdSet = None) -> DataFrame:
     out = (people.join(signups, "volunteer_id", "left")
            .join(_levels(t).select("volunteer_id", "status"), "volunteer_id", "left")
            .withColumn("event_date", F.date_format("event_date", "yyyy-MM-dd")))
+    # A row per sign-up: left unsorted, as a global sort of the largest table
+    # would cost a full shuffle that a listing does not need.
     return shape(out, "volunteer_id bigint, ev_id bigint, full_name string, event_name string, "
                       "event_date string, participation_status string, hours_volunteered decimal(6,2), "
-                      "status string").orderBy("volunteer_id", F.col("event_date").asc_nulls_last(), "ev_id")
+                      "status string")
 
 
 def event_roster(t: Tables, ids: IdSet = None) -> DataFrame:
     """Volunteers signed up for each requested event id (every id a sign-up
-    names by default), by hours descending with NULL hours first."""
+    names by default), one row per sign-up of a known volunteer."""
     s = t.event_volunteers
     if ids is not None:
         s = s.join(requested(t, ids, "event_volunteers", "event_id"), "event_id", "left_semi")
     out = s.join(t.volunteer.select("volunteer_id", full_name().alias("full_name"), "skills"), "volunteer_id")
+    # A row per sign-up, unsorted; read one event with
+    # ``.where(event_id == x).orderBy(hours desc nulls first)``.
     return shape(out, "event_id bigint, ev_id bigint, volunteer_id bigint, full_name string, skills string, "
-                      "participation_status string, hours_volunteered decimal(6,2)").orderBy(
-        "event_id", F.col("hours_volunteered").desc_nulls_first(), "ev_id")
+                      "participation_status string, hours_volunteered decimal(6,2)")
 
 
 def volunteer_skill_ranking(t: Tables) -> DataFrame:
@@ -162,13 +166,17 @@ def approx_project_skill_volunteers(t: Tables, lg_config_k: int = 16) -> DataFra
     Small groups stay in the sketch's coupon-list mode, which is exact up to
     hash collisions of 26-bit coupons; large groups have a relative standard
     error of about 1.04 / sqrt(2^lg_config_k) (0.4% at the default)."""
-    per_pair = t.event_volunteers.select("event_id", "volunteer_id")
+    # Sketch per (event, skills label) first: sign-ups meet volunteers on the
+    # volunteer id (no hot key), and only sketches travel to the projects.
+    labelled = t.event_volunteers.select("event_id", "volunteer_id").join(
+        t.volunteer.select("volunteer_id", "skills"), "volunteer_id")
+    per_event = labelled.groupBy("event_id", "skills").agg(F.hll_sketch_agg("volunteer_id", lg_config_k).alias("_s"))
     events = t.ngo_events.select("event_id", "project_id").join(
         t.projects.select("project_id"), "project_id", "left_semi")
-    linked = (per_pair.join(events, "event_id")
-              .join(t.volunteer.select("volunteer_id", "skills"), "volunteer_id"))
-    out = linked.groupBy("project_id", "skills").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("volunteer_id", lg_config_k)).cast("double").alias("volunteer_estimate"))
+    per_project = per_event.join(events, "event_id").groupBy("project_id", "skills").agg(
+        F.hll_union_agg("_s").alias("_s"))
+    out = per_project.select("project_id", "skills",
+                             F.hll_sketch_estimate("_s").cast("double").alias("volunteer_estimate"))
     return shape(out, "project_id bigint, skills string, volunteer_estimate double")
 
 

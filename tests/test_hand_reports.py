@@ -3,6 +3,7 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.operators import donors, finance, organisations, volunteers
 from tests.fixture import hand_tables
@@ -166,13 +167,15 @@ def test_keyed_metrics_unknown_ids(t):
 def test_volunteer_status_and_history(t):
     assert dict(rows(volunteers.volunteer_status(t, [1, 3, 99]), "volunteer_id", "status")) == {
         1: "ACTIVE", 3: "BEGINNER", 99: "NOT FOUND"}
-    history = rows(volunteers.volunteer_history(t, [1, 3]), "volunteer_id", "event_name", "event_date", "status")
+    history = rows(volunteers.volunteer_history(t, [1, 3]).orderBy("volunteer_id", "event_date"),
+                   "volunteer_id", "event_name", "event_date", "status")
     assert history == [(1, "Dig", "2024-02-01", "ACTIVE"), (1, "Open", "2024-04-01", "ACTIVE"),
                        (3, None, None, "BEGINNER")]
 
 
 def test_event_roster_null_hours_first(t):
-    assert rows(volunteers.event_roster(t, [1]), "volunteer_id") == [(2,), (1,)]
+    roster = volunteers.event_roster(t, [1]).orderBy(F.col("hours_volunteered").desc_nulls_first())
+    assert rows(roster, "volunteer_id") == [(2,), (1,)]
 
 
 def test_over_budget_and_payroll(t):
