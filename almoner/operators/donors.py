@@ -170,3 +170,21 @@ def search_donations(t: Tables, payment_method: str | None = None, status: str |
     return shape(out, "donation_id bigint, donor_id bigint, donor_name string, project_id bigint, "
                       "donation_date timestamp_ntz, amount decimal(15,2), payment_method string, "
                       "status string").orderBy(F.col("donation_date").desc(), "donation_id")
+
+
+def donor_lapse(t: Tables, as_of: str = "2025-12-31", days: int = 365) -> DataFrame:
+    """Known donors whose latest dated gift is more than ``days`` days before
+    ``as_of``: last gift date, days since, gift count and lifetime total.
+    Donors with no dated gift are left out."""
+    per_donor = t.donation.groupBy("donor_id").agg(
+        F.max("donation_date").alias("last_gift_date"), F.count(F.lit(1)).alias("gifts"),
+        F.sum("amount").alias("lifetime_total"))
+    day = F.lit(as_of).cast("timestamp_ntz")
+    since = F.datediff(F.to_date(day), F.to_date("last_gift_date"))
+    out = (per_donor.where(F.col("last_gift_date").isNotNull())
+           .withColumn("days_since_last_gift", since)
+           .where(F.col("days_since_last_gift") > days)
+           .join(t.donor.select("donor_id", "name", "donor_type"), "donor_id"))
+    return shape(out, "donor_id bigint, name string, donor_type string, last_gift_date timestamp_ntz, "
+                      "days_since_last_gift int, gifts bigint, lifetime_total decimal(25,2)").orderBy(
+        F.col("lifetime_total").desc_nulls_last(), "donor_id")

@@ -193,3 +193,17 @@ def unfunded_projects(t: Tables) -> DataFrame:
     return shape(p, "project_id bigint, name string, start_date timestamp_ntz, end_date timestamp_ntz, "
                     "budget decimal(15,2), ngo_name string, manager string").orderBy(
         F.col("budget").desc_nulls_first(), "project_id")
+
+
+def project_expense_categories(t: Tables) -> DataFrame:
+    """Per project and exact expense category (NULL is one category): count,
+    total and the category's share of the project's spending."""
+    cats = t.expenses.groupBy("project_id", "category").agg(
+        F.count(F.lit(1)).alias("expense_count"), F.sum("amount").alias("category_total"))
+    per_project = cats.groupBy("project_id").agg(F.sum("category_total").alias("_project_total"))
+    per_project = per_project.select(F.col("project_id").alias("_p"), "_project_total")
+    out = (cats.join(per_project, F.col("project_id") == F.col("_p"))
+           .withColumn("pct_of_project", pct("category_total", "_project_total")))
+    return shape(out, "project_id bigint, category string, expense_count bigint, category_total decimal(25,2), "
+                      "pct_of_project decimal(25,2)").orderBy("project_id", F.col("category_total").desc_nulls_first(),
+                                                               F.col("category").asc_nulls_last())

@@ -245,3 +245,20 @@ def duplicate_signups(t: Tables) -> DataFrame:
            .where(F.col("copies") > 1))
     return shape(out, "event_id bigint, volunteer_id bigint, copies bigint, keep_ev_id bigint, "
                       "hours_total decimal(16,2)")
+
+
+def volunteer_no_shows(t: Tables, min_signups: int = 3, threshold_pct: str = "50") -> DataFrame:
+    """Known volunteers with at least ``min_signups`` sign-ups whose exact
+    ABSENT rows exceed ``threshold_pct`` percent of their sign-ups, for
+    follow-up on reliability."""
+    s = t.event_volunteers.groupBy("volunteer_id").agg(
+        F.count(F.lit(1)).alias("signups"),
+        F.count_if(F.col("participation_status") == "ABSENT").alias("absences"))
+    s = s.where((F.col("signups") >= min_signups)
+                & (F.col("absences") * 100 > F.col("signups") * F.lit(int(threshold_pct))))
+    out = (s.withColumn("absence_rate_pct", pct("absences", "signups"))
+           .join(t.volunteer.select("volunteer_id", full_name().alias("full_name"), "phone", "email"),
+                 "volunteer_id"))
+    return shape(out, "volunteer_id bigint, full_name string, phone string, email string, signups bigint, "
+                      "absences bigint, absence_rate_pct decimal(20,2)").orderBy(
+        F.col("absence_rate_pct").desc(), "volunteer_id")

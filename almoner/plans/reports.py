@@ -266,3 +266,18 @@ def check_intake_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Key flags of the donation upload: missing, already stored or repeated."""
     t = read_tables(spark, folder)
     return integrity.check_intake_keys(t, t.donation_intake)
+
+
+def project_expense_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per project and category, with the category's share."""
+    return finance.project_expense_categories(read_tables(spark, folder))
+
+
+def donor_lapse(spark: SparkSession, folder: str) -> DataFrame:
+    """Donors whose last gift is more than a year old at the reference day."""
+    return donors.donor_lapse(read_tables(spark, folder), as_of=AS_OF_DAY)
+
+
+def volunteer_no_shows(spark: SparkSession, folder: str) -> DataFrame:
+    """Volunteers who miss most of the events they sign up for."""
+    return volunteers.volunteer_no_shows(read_tables(spark, folder))
