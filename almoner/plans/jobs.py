@@ -67,12 +67,14 @@ def insert_donations(spark: SparkSession, folder: str, out_dir: str | None = Non
     if done is None:
         t = read_tables(spark, folder)
         intake = read_donation_intake(spark, f"{folder.rstrip('/')}/donation_intake.parquet")
-        outcomes, new_table = edits.insert_donations(t, intake, as_of)
-        outcomes = write_table(outcomes, f"{out}/outcomes")
-        write_table(outcomes.where(F.col("error_code").isNotNull()), f"{out}/quarantine")
-        write_table(new_table, f"{out}/donation")
+        # Validate once: the outcomes keep every column of the message, and
+        # the quarantine and the new table are read from what was written.
+        checked = write_table(edits.validate_donation_inserts(t, intake, as_of), f"{out}/outcomes")
+        write_table(checked.where(F.col("error_code").isNotNull()), f"{out}/quarantine")
+        accepted = checked.where(F.col("error_code").isNull()).select(*edits.DONATION_COLUMNS)
+        write_table(t.donation.select(*edits.DONATION_COLUMNS).unionByName(accepted), f"{out}/donation")
         done = _committed(spark, out, "outcomes", "donation")
-    return done[0]
+    return done[0].select("seq", "donation_id", "status", "donation_date", "error_code")
 
 
 def upsert_donations(spark: SparkSession, folder: str, out_dir: str | None = None,
