@@ -86,9 +86,11 @@ def upsert_donations(spark: SparkSession, folder: str, out_dir: str | None = Non
     if done is None:
         t = read_tables(spark, folder)
         intake = read_donation_intake(spark, f"{folder.rstrip('/')}/donation_intake.parquet")
-        outcomes, merged = edits.upsert_donations(t, intake, as_of)
-        write_table(outcomes.where(F.col("error_code").isNotNull()), f"{out}/quarantine")
-        write_table(merged, f"{out}/donation")
+        # Check once; the quarantine and the merge read what was written.
+        checked = write_table(edits.check_donation_upserts(t, intake), f"{out}/messages")
+        write_table(checked.where(F.col("error_code").isNotNull()).select("seq", "donation_id", "error_code"),
+                    f"{out}/quarantine")
+        write_table(edits.merge_donation_upserts(t, checked, as_of), f"{out}/donation")
         done = _committed(spark, out, "donation")
     return done[0]
 
