@@ -188,3 +188,26 @@ def donor_lapse(t: Tables, as_of: str = "2025-12-31", days: int = 365) -> DataFr
     return shape(out, "donor_id bigint, name string, donor_type string, last_gift_date timestamp_ntz, "
                       "days_since_last_gift int, gifts bigint, lifetime_total decimal(25,2)").orderBy(
         F.col("lifetime_total").desc_nulls_last(), "donor_id")
+
+
+def donor_gift_cohorts(t: Tables) -> DataFrame:
+    """Donors grouped by the calendar year of their first dated gift (the
+    cohort), and for each year since, how many of the cohort gave in it and
+    what share of the cohort that is. Gifts with no donor or no date are left
+    out; a donor counts once per year however often they gave.
+
+    One shuffle on donor_id builds each donor's set of giving years (a few
+    values per donor, folded map-side, so a donor who gives very often costs
+    no more than one who gives once); the cohort grid is then tiny.
+    """
+    years = (t.donation.where(F.col("donor_id").isNotNull() & F.col("donation_date").isNotNull())
+             .groupBy("donor_id").agg(F.collect_set(F.year("donation_date")).alias("_years")))
+    pairs = years.select(F.array_min("_years").alias("cohort_year"), F.explode("_years").alias("gift_year"))
+    grid = pairs.groupBy("cohort_year", "gift_year").agg(F.count(F.lit(1)).alias("active_donors"))
+    # The grid holds at most (calendar years)^2 rows, so a window over it is cheap.
+    first_year = F.max(F.when(F.col("gift_year") == F.col("cohort_year"), F.col("active_donors")))
+    out = (grid.withColumn("cohort_donors", first_year.over(Window.partitionBy("cohort_year")))
+           .withColumn("years_since", F.col("gift_year") - F.col("cohort_year"))
+           .withColumn("retention_pct", pct("active_donors", "cohort_donors")))
+    return shape(out, "cohort_year int, gift_year int, years_since int, cohort_donors bigint, "
+                      "active_donors bigint, retention_pct decimal(5,2)").orderBy("cohort_year", "gift_year")

@@ -281,3 +281,8 @@ def donor_lapse(spark: SparkSession, folder: str) -> DataFrame:
 def volunteer_no_shows(spark: SparkSession, folder: str) -> DataFrame:
     """Volunteers who miss most of the events they sign up for."""
     return volunteers.volunteer_no_shows(read_tables(spark, folder))
+
+
+def donor_gift_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Donors by the year of their first gift, with how many give in each later year."""
+    return donors.donor_gift_cohorts(read_tables(spark, folder))

@@ -197,3 +197,18 @@ def test_top_donors_and_tiers(t):
 def test_monthly_expense_change(t):
     assert rows(finance.monthly_expense_change(t), "month", "change") == [
         ("2024-01", D("250.00")), ("2024-03", D("-200.00"))]
+
+
+def test_donor_gift_cohorts_count_each_donor_once_per_year(spark, t):
+    # Made-up gifts: donor 1 gives three times in 2022 and again in 2024
+    # (none in 2023); donor 2 starts in 2023; a gift without a date or a
+    # donor counts for nobody.
+    from tests.fixture import frame, ts
+    gifts = [dict(donation_id=i, donor_id=d, project_id=1, donation_date=ts(day), amount=D("10"))
+             for i, (d, day) in enumerate([(1, "2022-01-01"), (1, "2022-06-01"), (1, "2022-12-31"),
+                                           (1, "2024-03-01"), (2, "2023-05-05"), (2, None), (None, "2021-01-01"),
+                                           (3, "2022-02-02")], start=1)]
+    got = rows(donors.donor_gift_cohorts(t.replace(donation=frame(spark, "donation", gifts))),
+               "cohort_year", "gift_year", "years_since", "cohort_donors", "active_donors", "retention_pct")
+    assert got == [(2022, 2022, 0, 2, 2, D("100.00")), (2022, 2024, 2, 2, 1, D("50.00")),
+                   (2023, 2023, 0, 1, 1, D("100.00"))]
