@@ -8,12 +8,28 @@ collapsed by the map-side partial aggregate before the shuffle.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.sources.tables import Tables
 
+SHARED: dict[str, Callable[[Tables], DataFrame]] = {}
+"""The aggregates a bundle may carry precomputed (see ``Tables.with_shared``), by name."""
+
+
+def _shared(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    @functools.wraps(build)
+    def aggregate(t: Tables) -> DataFrame:
+        kept = t.shared(build.__name__)
+        return build(t) if kept is None else kept
+    SHARED[build.__name__] = aggregate
+    return aggregate
+
 
+@_shared
 def donations_by_project(t: Tables) -> DataFrame:
     """project_id, donation_rows, amount_rows (non-NULL amounts), donated (NULL if none)."""
     return t.donation.groupBy("project_id").agg(
@@ -31,6 +47,19 @@ def _distinct_amount_sum(facts: DataFrame, out: str) -> DataFrame:
             .groupBy("project_id").agg(F.sum("amount").alias(out)))
 
 
+@_shared
+def distinct_donations_by_project(t: Tables) -> DataFrame:
+    """project_id, donated: the sum of the project's distinct donation amounts."""
+    return _distinct_amount_sum(t.donation, "donated")
+
+
+@_shared
+def distinct_expenses_by_project(t: Tables) -> DataFrame:
+    """project_id, spent: the sum of the project's distinct expense amounts."""
+    return _distinct_amount_sum(t.expenses, "spent")
+
+
+@_shared
 def expenses_by_project(t: Tables) -> DataFrame:
     """project_id, expense_rows, spent (NULL if no non-NULL amount)."""
     return t.expenses.groupBy("project_id").agg(
@@ -46,8 +75,8 @@ def project_money(t: Tables, distinct_amounts: bool = False) -> DataFrame:
     how the original finance and risk reports add them up.
     """
     if distinct_amounts:
-        donated = _distinct_amount_sum(t.donation, "donated")
-        spent = _distinct_amount_sum(t.expenses, "spent")
+        donated = distinct_donations_by_project(t)
+        spent = distinct_expenses_by_project(t)
     else:
         donated = donations_by_project(t).select("project_id", "donated")
         spent = expenses_by_project(t).select("project_id", "spent")
@@ -58,6 +87,7 @@ def project_money(t: Tables, distinct_amounts: bool = False) -> DataFrame:
             .withColumn("spent", F.coalesce("spent", F.lit(0).cast("decimal(25,2)"))))
 
 
+@_shared
 def donor_totals(t: Tables) -> DataFrame:
     """Known donors with at least one donation row: gifts and total (NULL if all amounts are NULL)."""
     per_donor = t.donation.groupBy("donor_id").agg(
@@ -67,6 +97,7 @@ def donor_totals(t: Tables) -> DataFrame:
     return per_donor.join(t.donor.select("donor_id", "name", "donor_type"), "donor_id")
 
 
+@_shared
 def volunteer_activity(t: Tables) -> DataFrame:
     """Per volunteer id named by a sign-up (any status, any event id): rows,
     distinct events, hours (NULL as 0) and exact PRESENT rows."""
@@ -83,6 +114,7 @@ def volunteer_activity(t: Tables) -> DataFrame:
     )
 
 
+@_shared
 def volunteer_hours_by_id(t: Tables) -> DataFrame:
     """volunteer_id, hours: non-NULL hours over all sign-ups, whatever the status or event."""
     return t.event_volunteers.groupBy("volunteer_id").agg(
@@ -96,6 +128,7 @@ def event_ngo(t: Tables) -> DataFrame:
             .select("event_id", "ngo_id"))
 
 
+@_shared
 def ngo_volunteers(t: Tables) -> DataFrame:
     """Distinct (ngo_id, volunteer_id) over sign-ups to events of the NGO's projects.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.exprs import shape
-from almoner.operators import edits, integrity, rules
+from almoner.operators import edits, integrity, rollups, rules
 from almoner.plans import reports
 from almoner.plans.workspace import new_run_dir, read_if_committed, write_table
 from almoner.schema import SIGNUPS
@@ -184,15 +184,25 @@ NIGHTLY = (
 
 def nightly_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scheduled run: compute every report and keyed metric over the tables in
-    ``folder`` and write each to ``<out_dir>/<report>``. Reports already
+    ``folder`` and write each to ``<out_dir>/<report>``, after writing the
+    aggregates they share to ``<out_dir>/_shared``. Reports already
     committed by an earlier, interrupted run are kept. Returns (report, rows)
     read back from the written folders."""
     out = _out(spark, out_dir, "nightly_reports")
+    # The per-project, per-donor and per-volunteer aggregates that many
+    # reports share are written once, so each fact table is aggregated once
+    # per run rather than once per report.
+    shared = {}
+    for name, build in rollups.SHARED.items():
+        path = f"{out}/_shared/{name}"
+        kept = read_if_committed(spark, path)
+        shared[name] = write_table(build(read_tables(spark, folder)), path) if kept is None else kept
+    t = read_tables(spark, folder).with_shared(**shared)
     counts = []
     for name in NIGHTLY:
         path = f"{out}/{name}"
         done = read_if_committed(spark, path)
         if done is None:
-            done = write_table(getattr(reports, name)(spark, folder), path)
+            done = write_table(getattr(reports, name)(spark, folder, tables=t), path)
         counts.append(done.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -29,14 +29,17 @@ class Tables:
 
     Build one from a folder with :func:`read_tables`, or from DataFrames with
     ``Tables.of(spark, ngo=df, ...)``. ``replace`` returns a bundle with some
-    tables swapped, which is how edits hand a new table to later reports.
+    tables swapped, which is how edits hand a new table to later reports;
+    ``with_shared`` one that carries precomputed aggregates.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 shared: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._shared: dict[str, DataFrame] = dict(shared or {})
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -60,10 +63,22 @@ class Tables:
         return self[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
+        """A bundle with some tables swapped. Shared aggregates are dropped:
+        they were computed from the tables as they were."""
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.folder, merged)
 
+    def with_shared(self, **aggregates: DataFrame) -> "Tables":
+        """A bundle that hands these precomputed aggregates (by the name of the
+        function that builds them) to every operator, so a run of many reports
+        aggregates each fact table once."""
+        return Tables(self.spark, self.folder, self._frames, {**self._shared, **aggregates})
+
+    def shared(self, name: str) -> DataFrame | None:
+        """The precomputed aggregate ``name``, if this bundle carries one."""
+        return self._shared.get(name)
+
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """Bundle of the tables stored as Parquet under ``folder``."""

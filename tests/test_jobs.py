@@ -49,3 +49,17 @@ def test_nightly_reports_writes_every_report(spark, data_dir, scratch):
                                                                     out_dir=scratch).collect()}
     assert set(summary) == set(jobs.NIGHTLY)
     assert summary["top_ngos"] == spark.read.parquet(f"{scratch}/top_ngos").count() > 0
+
+
+def test_nightly_reports_equal_the_reports_computed_alone(spark, data_dir, scratch):
+    # The nightly run hands precomputed shared aggregates to every report;
+    # each written report must hold exactly the rows the report has alone.
+    from almoner.plans import reports
+    from tests.compare import diff
+    folder = str(data_dir / "odd")
+    jobs.nightly_reports(spark, folder, out_dir=scratch).collect()
+    for name in jobs.NIGHTLY:
+        alone = getattr(reports, name)(spark, folder)
+        written = spark.read.parquet(f"{scratch}/{name}")
+        got = [tuple(r) for r in written.collect()]
+        assert diff(got, written.columns, [tuple(r) for r in alone.collect()], alone.columns) == "", name
