@@ -178,7 +178,7 @@ NIGHTLY = (
     "event_roster", "over_budget_projects", "staff_payroll", "top_donors_cumulative",
     "monthly_expense_change", "donor_tiers", "project_finance_dashboard", "ngo_scorecard",
     "volunteer_profile", "donor_segments", "orphan_references", "duplicate_signups",
-    "project_expense_categories", "donor_lapse", "volunteer_no_shows",
+    "project_expense_categories", "donor_lapse", "volunteer_no_shows", "donor_gift_cohorts",
 )
 
 
