@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import decontaminate, exact, lengths, packed_ids, packing, personal
+from almoner.llm import decontaminate, exact, lengths, near, packed_ids, packing, personal
 from almoner.llm.tokens import vocabulary
 from almoner.plans.workspace import new_run_dir
 
@@ -49,6 +49,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), END_ID)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return near.near_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of personal data in each document; ``base_sha256`` covers the
     addresses and numbers, ``spans`` also web addresses and accounts."""
