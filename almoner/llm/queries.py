@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import decontaminate, exact, lengths, near, packed_ids, packing, personal
+from almoner.llm import decontaminate, exact, language, lengths, near, packed_ids, packing, personal
 from almoner.llm.tokens import vocabulary
 from almoner.plans.workspace import new_run_dir
 
@@ -26,6 +26,15 @@ def token_length_limits(spark: SparkSession, folder: str) -> DataFrame:
     return lengths.context_limits(histogram)
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page from its text, markup and address."""
+    html = F.col("html")
+    rows = _table(spark, folder, "pages").select(
+        F.col("page_id").alias("id"), language.visible_text(html).alias("text"), language.declared_language(html).alias("declared"),
+        language.host_of(F.col("url")).alias("host"))
+    return language.identify(rows).drop("text_hash").withColumnRenamed("id", "page_id")
+
+
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus written as bit-packed ids and read back: place, length and checksum per document."""
     path = f"{new_run_dir(spark, 'token_ids')}/ids"
