@@ -1,15 +1,16 @@
 """Benchmark passages in training documents.
 
 Words are compared after lower-casing A-Z. A benchmark item's windows are its runs
-of ten consecutive words (all its words if it has fewer). Their hashes form a
-broadcast set; every window of every document looks itself up there, and the words
-themselves are compared before a hit counts. A benchmark with more windows than
-one broadcast should hold is searched for in blocks.
+of ten consecutive words (all its words if it has fewer). They form a broadcast hash
+set, each filed under its rarest word. Every word of every document looks itself up
+there, and where it is found, the window around it is compared word by word. A
+benchmark with more windows than one broadcast should hold is searched for in blocks.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,52 +22,43 @@ WINDOW = 10
 BLOCK = 1_000_000
 """Most benchmark windows in one broadcast (some 100 MB)."""
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
     """The words of a text: runs of 0-9, a-z and everything beyond ASCII."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), _SEPARATOR), "")
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW, key: str = "item_id", text: str = "text") -> DataFrame:
-    """The distinct windows: ``hash, length, words, items`` (ids of the items that have it)."""
+    """The distinct windows: ``words, length, items`` (ids of the items that have it),
+    ``anchor`` (the window's word that the benchmark uses least) and its ``place``."""
     split = items.select(F.col(key).cast("string").alias("item"), words(F.col(text)).alias("w"))
     split = split.filter(F.size("w") > 0).withColumn("length", F.least(F.size("w"), F.lit(window)))
     at = F.explode(F.sequence(F.lit(1), F.size("w") - F.col("length") + 1)).alias("at")
     runs = split.select("item", "w", "length", at).select("item", "length", F.slice("w", F.col("at"), F.col("length")).alias("words"))
-    return runs.groupBy("words", "length").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("words"))
+    distinct = runs.groupBy("words", "length").agg(F.collect_set("item").alias("items"))
+    used = split.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.min(F.struct("n", -F.length("word"), "place", "word")).alias("rarest")
+    return (distinct.select("*", F.posexplode("words").alias("place", "word")).join(used, "word")
+            .groupBy("words", "length", "items").agg(rarest)
+            .select("words", "length", "items", F.col("rarest.word").alias("anchor"), F.col("rarest.place").alias("place")))
 
 
 def find_hits(docs: DataFrame, windows: DataFrame, key: str = "doc_id", text: str = "text",
               block: int = BLOCK) -> DataFrame:
     """One row per occurrence of a benchmark window: ``doc_id, text_hash, at, length,
     items``, where ``at`` counts words from 0."""
-    found = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    lengths, blocks = sorted(found), -(-sum(found.values()) // block)
+    blocks = max(1, -(-windows.count() // block))
     split = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), words(F.col(text)).alias("w"))
-    split = split.filter(F.size("w") >= (lengths[0] if lengths else 1))
-
-    def run(at: Column, length: int) -> Column:
-        return F.xxhash64(F.slice(F.col("w"), at, F.lit(length)))
-
-    if len(lengths) == 1:
-        hashes = F.transform(F.sequence(F.lit(1), F.size("w") - lengths[0] + 1), lambda at: run(at, lengths[0]))
-    else:
-        hashes = F.flatten(F.transform(F.sequence(F.lit(1), F.size("w")),
-                                       lambda at: F.array(*[run(at, n) for n in lengths])))
-    each = split.select("*", F.posexplode(hashes).alias("i", "hash"))
-    n = len(lengths) or 1
-    at = F.floor(F.col("i") / n).cast("int")
-    length = F.element_at(F.array(*[F.lit(x) for x in lengths or [1]]), F.col("i") % n + 1)
-    hits = None
-    for b in range(max(1, blocks)):
-        some = windows if blocks < 2 else windows.filter(F.pmod("hash", F.lit(blocks)) == b)
-        same = (each["hash"] == some["hash"]) & (some["length"] == length) & (F.slice(each["w"], at + 1, length) == some["words"])
-        part = each.join(F.broadcast(some), same).select("doc_id", "text_hash", at.alias("at"), some["length"], "items")
-        hits = part if hits is None else hits.unionByName(part)
-    return hits
+    # The outer form keeps Spark from splitting texts once more to filter out empty ones.
+    each = split.select("*", F.posexplode_outer("w").alias("i", "word"))
+    at = F.col("i") - F.col("place")
+    same = (each["word"] == F.col("anchor")) & F.when(at >= 0, F.slice("w", at + 1, F.col("length")) == F.col("words"))
+    hits = [each.join(F.broadcast(windows.filter(F.pmod(F.xxhash64("anchor", "words"), F.lit(blocks)) == b) if blocks > 1 else windows), same)
+            .select("doc_id", "text_hash", at.alias("at"), "length", "items") for b in range(blocks)]
+    return reduce(DataFrame.unionByName, hits)
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id",
@@ -93,7 +85,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
     found = covered.join(named, [covered[c].eqNullSafe(named[c]) for c in row]).select(
         *[covered[c].alias(f"_{c}") for c in row], "n_hit", "items")
     every = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                        F.size(words(F.col(text))).cast("bigint").alias("n_words"))
+                        F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), _SEPARATOR), "")).cast("bigint").alias("n_words"))
     joined = every.join(found, [every[c].eqNullSafe(found[f"_{c}"]) for c in row], "left")
     items_hit = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("bigint")
@@ -121,11 +113,11 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: s
     spots = (hits.select("doc_id", "text_hash", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("at"))
              .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_cut")))
     found = docs.join(spots, docs[key].eqNullSafe(spots["doc_id"]) & (F.xxhash64(docs[text]) == spots["text_hash"]), "left")
-    cased = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    other = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
     body = docs[text]
+    # Each word with what follows it, split before every word that does not start the text.
+    other = _SEPARATOR[:-1]
     lead = F.regexp_extract(body, f"^{other}*", 0)
-    parts = F.regexp_extract_all(body, F.lit(f"{cased}{other}*"), F.lit(0))
+    parts = F.split(F.substring(body, F.length(lead) + 1, F.length(body)), f"(?<={other})(?!{other})(?!$)")
     kept = F.filter(parts, lambda _, i: ~F.array_contains("_cut", i))
     left = F.when(F.col("_cut").isNull(), body).otherwise(F.concat(lead, F.array_join(kept, "")))
     return found.select(*[left.alias(c) if c == text else docs[c] for c in docs.columns])
