@@ -29,6 +29,8 @@ from almoner.plans.workspace import new_run_dir, write_table
 
 GROUPS = 64
 LEAF = 32
+BROADCAST_ROWS = 2_000_000
+"""Most members of clusters that are sent to every executor (some 60 MB); more are joined by a shuffle."""
 TILE = 4096
 """Most texts of a cluster that one tree holds; larger clusters are joined tile by tile."""
 
@@ -98,44 +100,37 @@ def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all texts sharing an address: each to the smallest one nearby."""
-    links = [("address", pa.int64()), ("a", pa.int64()), ("b", pa.int64())]
-
-    def first_of(address: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted addresses with their nodes, and the first node of the same address."""
+    """Links ``a, b`` that connect all texts sharing an address: each to the smallest one nearby."""
+    def meet(address: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The addresses, each with its first node, and the links of all others to that."""
         order = np.lexsort((node, address))
         address, node = address[order], node[order]
-        new = np.concatenate(([True], address[1:] != address[:-1]))
-        return address, node, node[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-
-    def rows(address: np.ndarray | None, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        known = pa.nulls(len(a), pa.int64()) if address is None else pa.array(address.view(np.int64))
-        return pa.RecordBatch.from_arrays([known, pa.array(a), pa.array(b)], [n for n, _ in links])
+        new = np.ones(len(address), dtype=bool)
+        new[1:] = address[1:] != address[:-1]
+        first = node[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        return address[new], node[new], np.unique(np.stack((node, first))[:, node != first], axis=1)
 
     def addressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = _Bands(percent)
         for batch in by_size(batches, "shingles", 32_000_000):
             keys = [bands.addresses(from_bytes(s)) for s in batch["shingles"].to_pylist()]
             node = np.repeat(batch["node"].to_numpy(), [len(k) for k in keys])
-            if len(node):
-                # Of an address that many texts here share, one goes on to meet the other tasks'.
-                address, a, b = first_of(np.concatenate(keys), node)
-                yield rows(address[a == b], a[a == b], b[a == b])
-                near = np.unique(np.stack((a, b))[:, a != b], axis=1)
-                yield rows(None, near[0], near[1])
+            # Of an address that many texts here share, one goes on to meet the other tasks'.
+            # Links found already go along, told apart by a negative node.
+            address, first, near = meet(np.concatenate(keys).view(np.int64), node)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((address, near[1]))), pa.array(np.concatenate((first, -1 - near[0])))],
+                                             ["address", "node"])
 
     def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b["address"].to_numpy(zero_copy_only=False), b["a"].to_numpy()) for b in batches if b.num_rows]
+        parts = [(b["address"].to_numpy(), b["node"].to_numpy()) for b in batches if b.num_rows]
         if parts:
-            _, a, b = first_of(*(np.concatenate(x) for x in zip(*parts)))
-            near = np.unique(np.stack((a, b))[:, a != b], axis=1)
+            address, node = (np.concatenate(x) for x in zip(*parts))
+            link = node < 0
+            near = np.concatenate((meet(address[~link], node[~link])[2], np.stack((-1 - node[link], address[link]))), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(near[0]), pa.array(near[1])], ["a", "b"])
 
-    folder = new_run_dir(sets.sparkSession, "near")
-    found = write_table(sets.filter("n_shingles > 0 AND node = same").select("node", "shingles")
-                        .mapInArrow(addressed, "address bigint, a bigint, b bigint"), f"{folder}/addresses")
-    across = found.filter("address IS NOT NULL").select("address", "a").repartition("address").mapInArrow(met, "a bigint, b bigint")
-    return across.unionByName(found.filter("address IS NULL").select("a", "b")).distinct()
+    return (sets.filter("n_shingles > 0 AND node = same").select("node", "shingles")
+            .mapInArrow(addressed, "address bigint, node bigint").repartition("address").mapInArrow(met, "a bigint, b bigint"))
 
 
 class PointTree:
@@ -212,6 +207,8 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     other = F.explode(F.when(F.col("n") <= TILE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), tiles - 1))).alias("other")
     blocks = (clusters.join(size, "component").select("component", "node", own.alias("own"), other)
               .select("component", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    if blocks.count() <= BROADCAST_ROWS:
+        blocks = F.broadcast(blocks)
     return (sets.select("node", "shingles").join(blocks, "node").repartition("component", "i", "j")
             .sortWithinPartitions("component", "i", "j").mapInArrow(joined, "a bigint, b bigint"))
 
