@@ -47,7 +47,7 @@ class _Bands:
     def _band(self, k: int) -> tuple[int, int, int]:
         """Least and largest size of band ``k``, and in how many elements a linked pair of it can differ."""
         while len(self.floors) < k + 2:
-            self.floors.append(int(self.floors[-1] * 1.6) + 1)
+            self.floors.append(int(self.floors[-1] * 1.3) + 1)
             self.differ.append(2 * (self.floors[-1] - 1) * (100 - self.percent) // (100 + self.percent))
         return self.floors[k], self.floors[k + 1] - 1, self.differ[k]
 
@@ -63,15 +63,16 @@ class _Bands:
 
     @staticmethod
     def _in_band(shingles: np.ndarray, k: int, differ: int) -> np.ndarray:
-        # ``spare`` slices more than needed: a pair then agrees on one that isn't empty,
-        # unless both sets leave more slices than that empty.
-        spare = differ // 8
+        # A slice counts with two elements or more, as many unrelated texts share one. With
+        # ``spare`` slices more than needed, a pair agrees on one that counts, unless more
+        # than that don't count in both sets.
+        spare, least = differ * 45 // 100, 1 + (differ > 0)
         slices = differ + 1 + spare
         edges = np.arange(slices + 1, dtype=np.uint64) * np.uint64(2**BITS // slices)
         edges[-1] = 2**BITS
         at = np.searchsorted(shingles, edges)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-        full = np.flatnonzero(at[1:] > at[:-1])
+        full = np.flatnonzero(at[1:] - at[:-1] >= least)
         keys = mix(sums[at[full + 1]] - sums[at[full]] + full.astype(np.uint64) * np.uint64(0xA24BAED4963EE407) + np.uint64(k))
         if slices - len(full) > spare:
             # Such sets also meet in one of their smallest elements.
