@@ -15,10 +15,10 @@ Texts connected by shared addresses form a cluster, and each cluster has its own
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ BROADCAST_ROWS = 2_000_000
 TILE = 4096
 """Most texts of a cluster that one tree holds; larger clusters are joined tile by tile."""
 
-_SETS = ("doc_id bigint, node bigint, same bigint, n_shingles bigint, shingles binary")
+_SETS = "doc_id bigint, node bigint, n_shingles bigint, shingles binary"
 
 
 class _Bands:
@@ -81,21 +81,18 @@ class _Bands:
 
 
 def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, node, same, n_shingles, shingles``: every row gets a number of its own
-    (``node``); rows with the same set as an earlier one nearby name that as ``same``
-    and leave out the shingles."""
+    """``doc_id, node, n_shingles, shingles``. ``node`` is a 63-bit hash of the set, so copies
+    are one node from the start; those that follow another nearby leave out the shingles."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node = TaskContext.get().partitionId() << 33
         for batch in by_size(batches, "text", 32_000_000):
-            first: dict[bytes, int] = {}
-            rows = []
+            rows, seen = [], set()
             for doc, own in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 stored = to_bytes(shingle_set(own, words))
-                same = first.setdefault(stored, node) if stored else node
-                rows.append((doc, node, same, len(stored) // 6, stored if same == node else None))
-                node += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                                             ["doc_id", "node", "same", "n_shingles", "shingles"])
+                node = int.from_bytes(blake2b(stored, digest_size=8).digest()) >> 1
+                rows.append((doc, node, len(stored) // 6, None if node in seen else stored))
+                seen.add(node)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])],
+                                             ["doc_id", "node", "n_shingles", "shingles"])
 
     return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(sets, _SETS)
 
@@ -130,7 +127,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             near = np.concatenate((meet(address[~link], node[~link])[2], np.stack((-1 - node[link], address[link]))), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(near[0]), pa.array(near[1])], ["a", "b"])
 
-    return (sets.filter("n_shingles > 0 AND node = same").select("node", "shingles")
+    return (sets.filter("n_shingles > 0 AND shingles IS NOT NULL").select("node", "shingles")
             .mapInArrow(addressed, "address bigint, node bigint").repartition("address").mapInArrow(met, "a bigint, b bigint"))
 
 
@@ -189,15 +186,18 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
             pairs = [(nodes[i], nodes[j]) for i, j in PointTree(held, percent).links()]
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-        block, nodes, held = None, [], []
+        block, seen, nodes, held = None, set(), [], []
         for batch in batches:
             for own, node, stored in zip(zip(*(batch[c].to_pylist() for c in ("component", "i", "j"))), batch["node"].to_pylist(), batch["shingles"].to_pylist()):
                 if own != block and held:
                     yield search()
                     nodes, held = [], []
-                block = own
-                nodes.append(node)
-                held.append(from_bytes(stored))
+                if own != block:
+                    block, seen = own, set()
+                if node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    held.append(from_bytes(stored))
         if held:
             yield search()
 
@@ -210,7 +210,7 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
               .select("component", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     if blocks.count() <= BROADCAST_ROWS:
         blocks = F.broadcast(blocks)
-    return (sets.select("node", "shingles").join(blocks, "node").repartition("component", "i", "j")
+    return (sets.filter("shingles IS NOT NULL").select("node", "shingles").join(blocks, "node").repartition("component", "i", "j")
             .sortWithinPartitions("component", "i", "j").mapInArrow(joined, "a bigint, b bigint"))
 
 
@@ -228,10 +228,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     sets = write_table(shingle_sets(docs, words, key, text), f"{folder}/sets")
     clusters = connected_components(_candidates(sets, percent))
     groups = connected_components(_links(sets, clusters, percent))
-    member = sets.select("doc_id", "n_shingles", "same").join(groups, F.col("same") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "same").alias("component"))
-    least = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return member.join(least, "component").select("doc_id", "n_shingles", "component_id")
+    member = sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    least = member.groupBy("component").agg(F.min("doc_id").alias("least"))
+    return member.join(least, "component").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
