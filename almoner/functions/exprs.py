@@ -28,13 +28,17 @@ def col(c: str | Column) -> Column:
 def div_round(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """``num / den`` rounded half away from zero; NULL when ``den`` is 0 or NULL.
 
-    Operands are cast to decimal(22,2) / decimal(20,2), which makes Spark keep 16
-    fractional digits in the quotient: enough to decide the rounding exactly for
-    any denominator below 10^12.
+    The quotient is taken apart into whole units of the last place and an exact
+    remainder, so the rounding is right for operands of any size, up to 10^30
+    for the numerator at two places.
     """
     n, d = col(num), col(den)
-    q = n.cast("decimal(22,2)") / d.cast("decimal(20,2)")
-    return F.when(d != 0, F.round(q, scale))
+    top = (F.abs(n).cast("decimal(36,2)") * F.lit(10**scale).cast("decimal(5,0)")).cast("decimal(38,2)")
+    bottom = F.when(d != 0, F.abs(d).cast("decimal(38,2)"))
+    rest = top % bottom
+    whole = ((top - rest) / bottom).cast("decimal(32,0)") + F.when(rest >= bottom - rest, 1).otherwise(0)
+    value = (whole.cast(f"decimal({32 + scale},{scale})") * dec(Decimal(1).scaleb(-scale))).cast(f"decimal(32,{scale})")
+    return F.when((n < 0) != (d < 0), -value).otherwise(value)
 
 
 def pct(num: str | Column, den: str | Column, scale: int = 2) -> Column:

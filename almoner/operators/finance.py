@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.exprs import (balance_status, div_round, full_name, pct,
                                      risk_level, shape)
+from almoner.operators.browse import browse
 from almoner.operators import rollups
 from almoner.operators.keys import IdSet, requested
 from almoner.sources.tables import Tables
@@ -187,7 +188,7 @@ def project_finance_dashboard(t: Tables) -> DataFrame:
 
 def unfunded_projects(t: Tables) -> DataFrame:
     """Projects with a known NGO and manager that no donation row names."""
-    p = (t.projects.join(t.donation.select("project_id"), "project_id", "left_anti")
+    p = (t.projects.join(t.donation.select("project_id").distinct(), "project_id", "left_anti")
          .join(t.ngo.select("ngo_id", F.col("name").alias("ngo_name")), "ngo_id")
          .join(t.staff.select("staff_id", full_name().alias("manager")), "staff_id"))
     return shape(p, "project_id bigint, name string, start_date timestamp_ntz, end_date timestamp_ntz, "
@@ -207,3 +208,13 @@ def project_expense_categories(t: Tables) -> DataFrame:
     return shape(out, "project_id bigint, category string, expense_count bigint, category_total decimal(25,2), "
                       "pct_of_project decimal(25,2)").orderBy("project_id", F.col("category_total").desc_nulls_first(),
                                                                F.col("category").asc_nulls_last())
+
+
+def search_expenses(t: Tables, project_id: int, category: str, start: str, end: str) -> DataFrame:
+    """Expenses of a project in an exact category dated from ``start`` up to but not on
+    ``end``, with project and staff names; a name is NULL when its id is unknown."""
+    found = browse(t, "expenses", equals={"project_id": project_id, "category": category}, between={"expense_date": (start, end)})
+    named = (found.join(t.projects.select("project_id", F.col("name").alias("project_name")), "project_id", "left")
+             .join(t.staff.select("staff_id", full_name().alias("staff_name")), "staff_id", "left"))
+    return shape(named, "expense_id bigint, project_id bigint, project_name string, staff_id bigint, staff_name string, "
+                        "amount decimal(15,2), expense_date timestamp_ntz, category string, description string")

@@ -5,7 +5,8 @@ makes Spark move every row into one task. The helpers here get the same exact
 answer in parallel:
 
 1. range-partition the rows on (partition keys, order) into ``buckets`` ranges,
-   so every range holds consecutive keys (Spark samples the bounds);
+   so every range holds consecutive keys, and store them in the shared folder:
+   Spark samples the bounds anew in every plan, and steps 2 and 3 need the same;
 2. run the window inside each range;
 3. total each range and add, to every row, the totals of all earlier ranges of
    the same partition key (a table of at most ``keys + buckets`` rows).
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.plans.workspace import new_run_dir, write_table
+
 _BUCKET = "_range_bucket"
 
 
@@ -43,6 +46,7 @@ def running(df: DataFrame, value: str, order: Sequence[Column], out: str,
     n = _bucket_count(df, buckets)
     ranged = (df.repartitionByRange(n, *[F.col(p).asc_nulls_last() for p in parts], *order)
               .withColumn(_BUCKET, F.spark_partition_id()))
+    ranged = write_table(ranged, new_run_dir(df.sparkSession, "ranges"))
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(_BUCKET, *parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = ranged.withColumn("_local", agg(value).over(local_w))

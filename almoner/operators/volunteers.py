@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.exprs import engagement_score, full_name, pct, shape, volunteer_level
+from almoner.functions.exprs import dec, engagement_score, full_name, pct, shape, volunteer_level
+from almoner.operators.browse import browse
 from almoner.operators import ordered, rollups
 from almoner.operators.keys import IdSet, requested
 from almoner.sources.tables import Tables
@@ -255,10 +256,21 @@ def volunteer_no_shows(t: Tables, min_signups: int = 3, threshold_pct: str = "50
         F.count(F.lit(1)).alias("signups"),
         F.count_if(F.col("participation_status") == "ABSENT").alias("absences"))
     s = s.where((F.col("signups") >= min_signups)
-                & (F.col("absences") * 100 > F.col("signups") * F.lit(int(threshold_pct))))
+                & (F.col("absences") * 100 > F.col("signups") * dec(threshold_pct)))
     out = (s.withColumn("absence_rate_pct", pct("absences", "signups"))
            .join(t.volunteer.select("volunteer_id", full_name().alias("full_name"), "phone", "email"),
                  "volunteer_id"))
     return shape(out, "volunteer_id bigint, full_name string, phone string, email string, signups bigint, "
                       "absences bigint, absence_rate_pct decimal(20,2)").orderBy(
         F.col("absence_rate_pct").desc(), "volunteer_id")
+
+
+def search_participation(t: Tables, status: str, start: str, end: str, search: str) -> DataFrame:
+    """Sign-ups of an exact status to events dated from ``start`` up to but not on ``end``
+    whose name contains ``search`` in any case; unknown volunteers have a NULL name."""
+    events = browse(t, "ngo_events", contains={"name": search}, between={"event_date": (start, end)})
+    found = (browse(t, "event_volunteers", equals={"participation_status": status})
+             .join(events.select("event_id", F.col("name").alias("event_name"), "event_date"), "event_id")
+             .join(t.volunteer.select("volunteer_id", full_name().alias("volunteer_name")), "volunteer_id", "left"))
+    return shape(found, "ev_id bigint, event_id bigint, event_name string, event_date timestamp_ntz, volunteer_id bigint, "
+                        "volunteer_name string, participation_status string, hours_volunteered decimal(6,2)")

@@ -238,6 +238,18 @@ def search_donations(spark: SparkSession, folder: str, tables: Tables | None = N
     return donors.search_donations(_bundle(spark, folder, tables), **(params or DONATION_SEARCH))
 
 
+def search_expenses(spark: SparkSession, folder: str, tables: Tables | None = None, **params: str) -> DataFrame:
+    """Expense browse page: project, category and date range."""
+    chosen = params or {"project_id": 1, "category": "Supplies", "start": "2020-01-01", "end": "2025-01-01"}
+    return finance.search_expenses(_bundle(spark, folder, tables), **chosen)
+
+
+def search_participation(spark: SparkSession, folder: str, tables: Tables | None = None, **params: str) -> DataFrame:
+    """Participation browse page: status, event date range and event name."""
+    chosen = params or {"status": "PRESENT", "start": "2024-01-01", "end": "2025-01-01", "search": "cleanup"}
+    return volunteers.search_participation(_bundle(spark, folder, tables), **chosen)
+
+
 def check_donation_amount(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """The amount rule over the upload's messages whose amount conforms (or is empty)."""
     intake = distinct_messages(_bundle(spark, folder, tables).donation_intake)

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from almoner.operators.browse import browse
 from almoner.operators import edits, integrity
 from almoner.schema import SPECS
 from almoner.sources.conform import load_csv
@@ -95,10 +96,10 @@ def test_insert_rows_defaults_and_duplicates(spark):
 
 def test_browse(spark):
     t = hand_tables(spark)
-    got = edits.browse(t, "donation", equals={"payment_method": ["CARD"]},
+    got = browse(t, "donation", equals={"payment_method": ["CARD"]},
                        between={"donation_date": ("2024-01-01", "2025-01-01")}, order_by=["amount"])
     assert [r["donation_id"] for r in got.collect()] == [1, 3]
-    got = edits.browse(t, "volunteer", equals={"skills": "Medical"}, contains={"last_name": "NE"})
+    got = browse(t, "volunteer", equals={"skills": "Medical"}, contains={"last_name": "NE"})
     assert [r["volunteer_id"] for r in got.collect()] == [1]
-    got = edits.browse(t, "expenses", equals={"project_id": 1}, between={"expense_date": (None, "2024-02-01")})
+    got = browse(t, "expenses", equals={"project_id": 1}, between={"expense_date": (None, "2024-02-01")})
     assert [r["expense_id"] for r in got.collect()] == [1]

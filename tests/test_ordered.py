@@ -43,3 +43,24 @@ def test_running_equals_window(spark, rows, buckets, inclusive, how):
     got_rows = {r["seq"]: r["out"] for r in got.collect()}
     want_rows = {r["seq"]: r["out"] for r in want.collect()}
     assert got_rows == want_rows
+
+
+def test_totals_hold_beyond_the_range_sample(spark):
+    """Spark samples range bounds; with many rows and wide ones the sample decides them."""
+    df = spark.range(60_000).select(
+        F.xxhash64("id").alias("seq"), F.pmod("id", F.lit(3)).alias("g"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(90)).alias("v"),
+        F.repeat(F.lit("x"), 50).alias("note"))
+    before = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())
+    want = df.select("seq", F.sum("v").over(before).alias("s"), F.max("v").over(before).alias("m"), F.rank().over(ranked).alias("r"))
+    want = {r["seq"]: (r["s"], r["m"], r["r"]) for r in want.collect()}
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for n, flag in ((8, "true"), (16, "false"), (32, "true")):
+            spark.conf.set("spark.sql.exchange.reuse", flag)
+            got = ordered.running(df, "v", [F.col("seq").asc()], "s", partition_by=["g"], buckets=n)
+            got = ordered.running(got, "v", [F.col("seq").asc()], "m", partition_by=["g"], how="max", buckets=n)
+            got = ordered.rank_desc(got, "v", "r", partition_by=["g"], buckets=n)
+            assert {r["seq"]: (r["s"], r["m"], r["r"]) for r in got.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
