@@ -2,15 +2,17 @@
 
 Natural text repeats its words, while byte-pair encoding costs microseconds a
 word. :class:`TextEncoder` therefore cuts a text before every single space that
-stands between two visible characters, encodes each distinct piece once, and
-joins the pieces' ids. The public pre-tokenizers used here split at those places
-anyway (a piece keeps its leading space), so the ids are those of the whole text.
+stands between two visible characters, at single line breaks and before closing
+punctuation, encodes each distinct piece once, and joins the pieces' ids. The public
+pre-tokenizers used here split at those places anyway (a piece keeps its leading
+space), so the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +26,7 @@ CACHED_PIECES = 1_200_000
 """Most pieces an encoder remembers (about 250 MB); it forgets all of them beyond that."""
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_CLOSING = ".,;:!?)\"%&$"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -33,38 +36,78 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
+class _Words(dict):
+    """Ids of the words between single spaces, found when first asked for.
+
+    A text's first word has the key " word", as no space stands before it. The value is
+    None for a word next to further white space. Words with closing punctuation, a line
+    break inside, or capitals that the tokenizer lowers are put together from plain ones.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        shown = tokenizer.normalizer.normalize_str(" A") if tokenizer.normalizer else " A"
+        # How the model sees a letter after a space: the mark for the space, and its case.
+        *mark, letter = tokenizer.pre_tokenizer.pre_tokenize_str(shown)[0][0]
+        self._mark, self._lowers = "".join(mark), letter == "a"
+        self._line_break = self._stored(tokenizer.encode("\n", add_special_tokens=False).ids)
+
+    @staticmethod
+    def _stored(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, key: str) -> bytes | None:
+        first = key[:1] == " "
+        word = key[1:] if first else key
+        if word.isascii() and word.isalpha():
+            plain = word.lower() if self._lowers else word
+            if plain != word:
+                found = self[f" {plain}" if first else plain]
+            else:
+                found = self._stored([t.id for t in self._model.tokenize(word if first else self._mark + word)])
+        elif not word or word[0].isspace() or word[-1].isspace():
+            found = None
+        else:
+            found = self._joined(word, " " if first else "")
+        self[key] = found
+        return found
+
+    def _joined(self, word: str, first: str) -> bytes:
+        """The ids of a word that is more than ASCII letters."""
+        lines = word.split("\n")
+        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
+            return self._line_break.join([self[first + lines[0]], *(self[f" {x}"] for x in lines[1:])])
+        stem = word.rstrip(_CLOSING)
+        # Up to U+024F, letters and digits are the same in every version of Unicode.
+        if stem != word and stem[-1:].isalnum() and stem[-1] < "\u0250":
+            return self[first + stem] + self[f" {word[len(stem):]}"]
+        return self._stored(self._tokenizer.encode(word if first else f" {word}", add_special_tokens=False).ids)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; None counts as empty."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
-        # By the words between spaces; a text's first word is kept as " word",
-        # and None marks a word next to further white space.
-        self._words: dict[str, bytes | None] = {}
+        self._words = _Words(self.tokenizer)
         self._pieces: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        texts = list(texts)
-        split = [f" {t}".split(" ")[1:] if t else [] for t in texts]
-        for words in split:
-            if words:
-                words[0] = f" {words[0]}"
         if len(self._words) + len(self._pieces) > CACHED_PIECES:
-            self._words, self._pieces = {}, {}
-        new = {w: w[1:] if w[:1] == " " else f" {w}" for w in set().union(*split).difference(self._words)}
-        plain = {w: p for w, p in new.items() if p.strip() and not p[-1].isspace() and not p[1:2].isspace()}
-        self._words.update(dict.fromkeys(new))
-        self._words.update(zip(plain, self._encode(list(plain.values()))))
-        known = self._words.__getitem__
-        out = []
-        for text, words in zip(texts, split):
-            try:
-                out.append(b"".join(map(known, words)))
-            except TypeError:
-                out.append(self._spaced(text))
-        return out
+            self._words.clear()
+            self._pieces.clear()
+        return [self._one(text) if text else b"" for text in texts]
+
+    def _one(self, text: str) -> bytes:
+        words = text.split(" ")
+        words[0] = f" {words[0]}"
+        try:
+            return b"".join(map(self._words.__getitem__, words))
+        except TypeError:
+            return self._spaced(text)
 
     def _spaced(self, text: str) -> bytes:
         """The ids of a text with runs of white space."""
