@@ -14,6 +14,7 @@ Texts connected by shared addresses form a cluster, and each cluster has its own
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -32,7 +33,8 @@ LEAF = 32
 BROADCAST_ROWS = 2_000_000
 """Most members of clusters that are sent to every executor (some 60 MB); more are joined by a shuffle."""
 TILE = 4096
-"""Most texts of a cluster that one tree holds; larger clusters are joined tile by tile."""
+"""Most texts of a cluster that one tree holds. Larger clusters are split into ranges of
+set sizes, and ranges that are still larger are joined tile by tile."""
 
 _SETS = "doc_id bigint, node bigint, n_shingles bigint, shingles binary"
 
@@ -188,7 +190,7 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
 
         block, seen, nodes, held = None, set(), [], []
         for batch in batches:
-            for own, node, stored in zip(zip(*(batch[c].to_pylist() for c in ("component", "i", "j"))), batch["node"].to_pylist(), batch["shingles"].to_pylist()):
+            for own, node, stored in zip(zip(*(batch[c].to_pylist() for c in ("component", "sizes", "i", "j"))), batch["node"].to_pylist(), batch["shingles"].to_pylist()):
                 if own != block and held:
                     yield search()
                     nodes, held = [], []
@@ -201,17 +203,24 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
         if held:
             yield search()
 
-    size = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    # A cluster beyond one tile is dealt into tiles, and each pair of tiles is a block.
+    sets = sets.filter("shingles IS NOT NULL")
+    # Linked sets are of the same range of sizes or of neighbouring ones, as a range is a
+    # little wider than sizes can differ. So a range holds its own sets and those below it.
+    number = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    ranges = F.explode(F.when(F.col("n") <= TILE, F.array(F.lit(0))).otherwise(F.array(number, number + 1))).alias("sizes")
+    ranged = (clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
+              .join(sets.select("node", "n_shingles").distinct(), "node").select("component", "node", ranges))
+    # A range beyond one tile is dealt into tiles, and each pair of tiles is a block.
+    size = ranged.groupBy("component", "sizes").agg(F.count(F.lit(1)).alias("n"))
     tiles = F.ceil(F.col("n") / TILE * 2).cast("int")
     own = F.when(F.col("n") <= TILE, 0).otherwise(F.pmod(F.xxhash64("node"), tiles)).cast("int")
     other = F.explode(F.when(F.col("n") <= TILE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), tiles - 1))).alias("other")
-    blocks = (clusters.join(size, "component").select("component", "node", own.alias("own"), other)
-              .select("component", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    blocks = (ranged.join(size, ["component", "sizes"]).select("component", "sizes", "node", own.alias("own"), other)
+              .select("component", "sizes", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     if blocks.count() <= BROADCAST_ROWS:
         blocks = F.broadcast(blocks)
-    return (sets.filter("shingles IS NOT NULL").select("node", "shingles").join(blocks, "node").repartition("component", "i", "j")
-            .sortWithinPartitions("component", "i", "j").mapInArrow(joined, "a bigint, b bigint"))
+    return (sets.select("node", "shingles").join(blocks, "node").repartition("component", "sizes", "i", "j")
+            .sortWithinPartitions("component", "sizes", "i", "j").mapInArrow(joined, "a bigint, b bigint"))
 
 
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
