@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.components import connected_components
@@ -36,7 +36,7 @@ TILE = 4096
 """Most texts of a cluster that one tree holds. Larger clusters are split into ranges of
 set sizes, and ranges that are still larger are joined tile by tile."""
 
-_SETS = "doc_id bigint, node bigint, n_shingles bigint, shingles binary"
+_SETS = "doc_id bigint, text_hash bigint, node bigint, n_shingles bigint, shingles binary"
 
 
 class _Bands:
@@ -83,20 +83,21 @@ class _Bands:
 
 
 def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, node, n_shingles, shingles``. ``node`` is a 63-bit hash of the set, so copies
+    """``doc_id, text_hash, node, n_shingles, shingles``. ``node`` is a 63-bit hash of the set, so copies
     are one node from the start; those that follow another nearby leave out the shingles."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", 32_000_000):
             rows, seen = [], set()
-            for doc, own in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc, text_hash, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "text"))):
                 stored = to_bytes(shingle_set(own, words))
                 node = int.from_bytes(blake2b(stored, digest_size=8).digest()) >> 1
-                rows.append((doc, node, len(stored) // 6, None if node in seen else stored))
+                rows.append((doc, text_hash, node, len(stored) // 6, None if node in seen else stored))
                 seen.add(node)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])],
-                                             ["doc_id", "node", "n_shingles", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
+                                             ["doc_id", "text_hash", "node", "n_shingles", "shingles"])
 
-    return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(sets, _SETS)
+    wanted = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return wanted.mapInArrow(sets, _SETS)
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -223,6 +224,15 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
             .sortWithinPartitions("component", "sizes", "i", "j").mapInArrow(joined, "a bigint, b bigint"))
 
 
+def _members(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component`` of every row; linked rows have the same component."""
+    sets = write_table(shingle_sets(docs, words, key, text), f"{new_run_dir(docs.sparkSession, 'near')}/sets")
+    clusters = connected_components(_candidates(sets, percent))
+    groups = connected_components(_links(sets, clusters, percent))
+    return sets.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -232,19 +242,34 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     link. Rows that repeat an id are documents of their own; a group whose ids are all
     NULL has a NULL component.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "near")
-    sets = write_table(shingle_sets(docs, words, key, text), f"{folder}/sets")
-    clusters = connected_components(_candidates(sets, percent))
-    groups = connected_components(_links(sets, clusters, percent))
-    member = sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    member = _members(docs, words, percent, key, text)
     least = member.groupBy("component").agg(F.min("doc_id").alias("least"))
     return member.join(least, "component").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one of each group of linked ones, that of the smallest id; all
-    columns as they are. Rows whose id is NULL stay, as do all rows that repeat a kept id."""
-    gone = near_groups(docs, words, percent, key, text).filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    """The documents with one row of each group of linked ones, that of the smallest id; all
+    columns as they are.
+
+    NULL ids give way to any other id. Rows are told apart by id and text, so other texts
+    under a dropped row's id stay. Texts without shingles stay.
+    """
+    member = _members(docs, words, percent, key, text).filter("n_shingles > 0")
+    rows = member.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = rows.groupBy("component").agg(F.min(row).alias("first"), F.sum("n").alias("size")).filter("size > 1")
+    surplus = (rows.join(first, "component").select("doc_id", "text_hash", "n", (row == F.col("first")).alias("kept"))
+               .filter("NOT kept OR n > 1"))
+    surplus = write_table(surplus, f"{new_run_dir(docs.sparkSession, 'near')}/surplus")
+
+    def same(found: DataFrame) -> Column:
+        return docs[key].cast("bigint").eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text]) == found["text_hash"])
+
+    stay = docs.join(surplus, same(surplus), "left_anti")
+    repeated = surplus.filter("kept")
+    if repeated.isEmpty():
+        return stay
+    # The row to keep is there more than once, with the same id and text.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    once = docs.join(repeated, same(repeated), "left_semi").groupBy(F.col(key), F.xxhash64(text)).agg(F.first(whole).alias("_row"))
+    return stay.unionByName(once.select("_row.*"))
