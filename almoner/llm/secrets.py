@@ -1,8 +1,9 @@
 """Credentials in texts: a wide net of candidates, and a random forest that drops the false ones.
 
-Every long unbroken run of key characters with a digit is a candidate. The forest
-weighs its length, how its characters follow each other, how much of it common words
-cover, the document's path and the words beside it. It is trained on findings that
+Candidates are every value assigned to a secret word, every key in the format of a known
+provider, and every other long unbroken run of key characters with a digit. The forest
+weighs a candidate's length, how its characters follow each other, how much of it common words
+cover, its format, the document's path and the words beside it. It is trained on findings that
 people or provider formats have labelled.
 """
 
@@ -24,11 +25,24 @@ COMMON_WORDS = 5_000
 """Size of the dictionary: the commonest words beside candidates."""
 
 FEATURES = ("length", "digits", "capitals", "distinct", "changes", "letter_pairs", "dictionary", "path_depth",
-            "path_sample", "secret_word", "assigned", "quoted", "sample_word")
+            "path_sample", "secret_word", "assigned", "quoted", "sample_word", "known_format")
 
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 _DIGIT = re.compile(r"[0-9]")
-_SECRET_WORD = re.compile(r"(?i)key|secret|token|passw|pwd|credential|auth|bearer")
+_SECRET_WORDS = "key|secret|token|passw|passphrase|pwd|credential|auth|bearer"
+_SECRET_WORD = re.compile(f"(?i){_SECRET_WORDS}")
+_ASSIGNS = r"""["']?[^\S\n]*+(?:=>|:=|[=:]+|>)[^\S\n]*+"""
+_ASSIGNED = re.compile(
+    # A whole name that holds a secret word, and what assigns a value to it.
+    rf"""(?i)(?<![\w-])(?=[\w-]++{_ASSIGNS})(?=[\w-]*(?:{_SECRET_WORDS}))[\w-]++{_ASSIGNS}(?:(?:bearer|basic)[^\S\n]++)?"""
+    # The value, in quotes or up to a space, a closing tag or the next parameter of an address.
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|(\S+?)(?=["',;]{0,3}(?:\s|$)|</|&\w+=))""")
+_FORMAT = re.compile(
+    r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA)[0-9A-Z]{16}(?![0-9A-Za-z])|gh[oprsu]_[0-9A-Za-z]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[0-9A-Za-z-]{10,}"
+    r"|[prs]k_(?:live|test)_[0-9A-Za-z]{16,}|sk-[\w-]{20,}|AIza[\w-]{35}|SG\.[\w-]{22}\.[\w-]{43}|npm_[0-9A-Za-z]{36}|hf_[0-9A-Za-z]{34}"
+    r"|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]*)"
+    r"|://[^\s/:@]*+:([^\s/@]++)@"
+    r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+(?:-----END [A-Z ]*PRIVATE KEY-----)?")
 _SAMPLE_WORD = re.compile(r"(?i)example|sample|dummy|test|placeholder|changeme|fixture|docs?\b")
 _WORD = re.compile(r"[a-z]{3,}")
 _BESIDE = 40
@@ -36,6 +50,21 @@ _BESIDE = 40
 _CANDIDATE = "doc_id bigint, start bigint, stop bigint, candidate string, before string, after string, path string"
 
 
+def find_spans(text: str) -> list[tuple[int, int]]:
+    """Start and stop of every candidate in order. A run inside an assigned value or a
+    provider's key is not one of its own."""
+    known = {m.span(m.lastindex or 0) for pattern in (_ASSIGNED, _FORMAT) for m in pattern.finditer(text)}
+    runs = {m.span() for m in _RUN.finditer(text) if _DIGIT.search(m[0])} - known
+    found, reach = [], 0
+    for start, stop in sorted(known | runs, key=lambda s: (s[0], -s[1])):
+        if (start, stop) in known:
+            reach = max(reach, stop)
+        elif stop <= reach:
+            continue
+        found.append((start, stop))
+    return found
+
+
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``doc_id, start, stop`` (code points), ``candidate``, the 40 characters ``before`` and
     ``after`` it, and ``path``. A NULL or empty text has none; rows that repeat an id
@@ -44,9 +73,9 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
         types = [pa.int64()] * 3 + [pa.string()] * 4
         names = [part.split()[0] for part in _CANDIDATE.split(", ")]
         for batch in batches:
-            rows = [(doc, m.start(), m.end(), m[0], own[max(0, m.start() - _BESIDE):m.start()], own[m.end():m.end() + _BESIDE], place)
-                    for doc, own, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path"))) if own and _DIGIT.search(own)
-                    for m in _RUN.finditer(own) if _DIGIT.search(m[0])]
+            rows = [(doc, start, stop, own[start:stop], own[max(0, start - _BESIDE):start], own[stop:stop + _BESIDE], place)
+                    for doc, own, place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "path"))) if own
+                    for start, stop in find_spans(own)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -85,8 +114,8 @@ def describe(candidate: str, before: str, after: str, path: str, words: frozense
     near = before[-24:]
     return [n, kinds.count("d") / n, kinds.count("U") / n, len(set(candidate)) / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
             float(np.mean(follow)) if follow else -6.0, covered / n, path.count("/"), float(bool(_SAMPLE_WORD.search(path))),
-            float(bool(_SECRET_WORD.search(near))), float(bool(re.search(r"[=:]\s*[\"']?$", near))), float(near[-1:] in ("'", '"')),
-            float(bool(_SAMPLE_WORD.search(f"{before} {after}")))]
+            float(bool(_SECRET_WORD.search(near))), float(bool(re.search(r"[=:>]\s*[\"']?$", near))), float(near[-1:] in ("'", '"')),
+            float(bool(_SAMPLE_WORD.search(f"{before} {after}"))), float(bool(_FORMAT.match(candidate)))]
 
 
 def with_features(candidates: DataFrame, words: list[str]) -> DataFrame:
