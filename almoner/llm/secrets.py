@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELLED_ROWS = 20_000
-"""Most labelled findings that the forest is trained on, chosen by a hash of their text."""
+"""Most distinct labelled findings that the forest is trained on, half of them for each label."""
 COMMON_WORDS = 5_000
 """Size of the dictionary: the commonest words beside candidates."""
 
@@ -133,10 +133,14 @@ def with_features(candidates: DataFrame, words: list[str]) -> DataFrame:
 
 
 def train(labelled: DataFrame, rows: int = LABELLED_ROWS) -> RandomForestClassificationModel:
-    """A forest fitted on findings with ``features`` and ``label`` (1 for a secret), on the
-    ``rows`` that come first by a hash of their text."""
-    some = (labelled.filter("label IS NOT NULL").orderBy(F.xxhash64("candidate"), "candidate").limit(rows)
-            .select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
+    """A forest fitted on findings with ``features`` and ``label`` (1 for a secret).
+
+    A candidate counts once for each label, however often it occurs. Of each label, the
+    ``rows / 2`` that come first by a hash of their text are taken.
+    """
+    distinct = labelled.filter("label IS NOT NULL").groupBy("candidate", F.col("label").cast("double").alias("label")).agg(F.min("features").alias("features"))
+    secret, false = (distinct.filter(F.col("label") == label).orderBy(F.xxhash64("candidate"), "candidate").limit(rows // 2) for label in (1, 0))
+    some = secret.unionByName(false).select(array_to_vector("features").alias("features"), "label")
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=17).fit(some)
 
 
