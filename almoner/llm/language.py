@@ -6,7 +6,8 @@
 * The address: how often its host has each language. A host with few pages leans on its
   domain, that on its suffix, and that on the whole table.
 
-Trigram frequencies are fitted on a bounded sample of rows that declare a language.
+Every language that a row declares can be found. Its trigram frequencies are fitted on a
+bounded sample of the rows that declare it.
 Everything else is counted over all rows by grouped aggregation.
 """
 
@@ -21,10 +22,8 @@ from pyspark.sql import functions as F
 
 from almoner.plans.workspace import new_run_dir, write_table
 
-SAMPLE_ROWS = 4_000
-"""Most rows that the trigram frequencies are fitted on."""
-LANGUAGES = 200
-"""Most languages told apart: the commonest declared ones of the sample."""
+SAMPLE_ROWS = 1_000
+"""About how many rows the trigram frequencies of each language are fitted on, if it has more."""
 PRIOR_ROWS = 10.0
 """Weight, in rows, that a host, domain or suffix gives to the level above it."""
 LEAST_SHARE = 0.5
@@ -62,8 +61,8 @@ def _trigrams(text: str | None) -> np.ndarray:
 
 
 def fit_trigrams(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """The languages and, for each, the log probability of every trigram bucket, from the
-    ``sample_rows`` rows of ``id, text, declared`` that come first by a hash of the id."""
+    """The declared languages and, for each, the log probability of every trigram bucket, from
+    about ``sample_rows`` of its rows of ``id, text, declared``, chosen by a hash of id and text."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by: dict[str, np.ndarray] = {}
@@ -75,15 +74,15 @@ def fit_trigrams(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(n[found])],
                                                  ["declared", "bucket", "n"])
 
-    labelled = rows.filter("declared IS NOT NULL AND text IS NOT NULL").withColumn("order", F.xxhash64("id"))
-    last = labelled.select("order").orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
-    if last is None:
-        return [], np.zeros((0, _BUCKETS), np.float32)
-    counts = (labelled.filter(F.col("order") <= last).select("declared", "text")
+    labelled = rows.filter("declared IS NOT NULL").select("declared", "text", F.shiftrightunsigned(F.xxhash64("id", "text"), 1).alias("order"))
+    # The share of hashes that gives a language its rows, and its first row in any case.
+    share = F.least(F.lit(1.0), sample_rows / F.greatest(F.count("text"), F.lit(1))) * float(1 << 63)
+    last = labelled.groupBy("declared").agg(F.greatest(F.min(F.when(F.col("text").isNotNull(), F.col("order"))), share.cast("bigint")).alias("last"))
+    counts = (labelled.join(F.broadcast(last), "declared").filter(F.col("order") <= F.col("last")).select("declared", "text")
               .mapInArrow(count, "declared string, bucket bigint, n bigint").groupBy("declared", "bucket").agg(F.sum("n").alias("n")))
     # At most one number for each language and bucket.
     found = counts.toPandas()
-    names = sorted(found.groupby("declared")["n"].sum().nlargest(LANGUAGES).index)
+    names = sorted(found["declared"].unique())
     table = np.full((len(names), _BUCKETS), 0.1)
     for i, name in enumerate(names):
         own = found[found["declared"] == name]
