@@ -6,6 +6,9 @@
 * The address: how often its host has each language. A host with few pages leans on its
   domain, that on its suffix, and that on the whole table.
 
+A text may also be in none of the languages: other languages and gibberish fit a blend of
+all languages' trigrams and chance better than any one of them.
+
 Every language that a row declares can be found. Its trigram frequencies are fitted on a
 bounded sample of the rows that declare it.
 Everything else is counted over all rows by grouped aggregation.
@@ -26,9 +29,12 @@ SAMPLE_ROWS = 1_000
 """About how many rows the trigram frequencies of each language are fitted on, if it has more."""
 PRIOR_ROWS = 10.0
 """Weight, in rows, that a host, domain or suffix gives to the level above it."""
+UNSEEN = 0.05
+"""Probability that a language gives to all trigrams alike, those not seen in it included."""
 LEAST_SHARE = 0.5
 """Posterior probability below which a text has no language."""
 
+_NONE = ""
 _BUCKETS = 1 << 16
 _LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], dtype=np.uint32)
 
@@ -61,8 +67,8 @@ def _trigrams(text: str | None) -> np.ndarray:
 
 
 def fit_trigrams(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """The declared languages and, for each, the log probability of every trigram bucket, from
-    about ``sample_rows`` of its rows of ``id, text, declared``, chosen by a hash of id and text."""
+    """The declared languages and, for each, the log probability of every trigram bucket, with
+    a last row for texts in none of them, from about ``sample_rows`` of its rows of ``id, text, declared``, chosen by a hash of id and text."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by: dict[str, np.ndarray] = {}
@@ -83,24 +89,28 @@ def fit_trigrams(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[
     # At most one number for each language and bucket.
     found = counts.toPandas()
     names = sorted(found["declared"].unique())
-    table = np.full((len(names), _BUCKETS), 0.1)
+    table = np.zeros((len(names), _BUCKETS))
     for i, name in enumerate(names):
         own = found[found["declared"] == name]
-        table[i, own["bucket"]] += own["n"]
-    return names, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+        table[i, own["bucket"]] = own["n"] / own["n"].sum()
+    blend = table.mean(axis=0, keepdims=True) / 2 + 0.5 / _BUCKETS if names else table
+    return names, np.log(np.concatenate((table * (1 - UNSEEN) + UNSEEN / _BUCKETS, blend))).astype(np.float32)
 
 
-def identify(rows: DataFrame, least_share: float = LEAST_SHARE, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def identify(rows: DataFrame, least_share: float = LEAST_SHARE, sample_rows: int = SAMPLE_ROWS,
+             fitted: tuple[list[str], np.ndarray] | None = None) -> DataFrame:
     """One row per row of ``rows`` (``id, text, declared, host``; other columns are ignored):
     ``id, text_hash, language, probability, text_language, declared, host``.
 
-    ``language`` is NULL where the text has no letters or no language reaches
-    ``least_share``, ``text_language`` is what the text alone suggests. NULL in
+    ``language`` is NULL where the text has no letters, is likely in none of the declared
+    languages, or no language reaches ``least_share``, ``text_language`` is what the text alone suggests. NULL in
     ``declared`` or ``host`` means no evidence of that kind; rows that repeat an id are
     judged each by its own text. Without any declared language nothing is identified.
+    ``fitted`` is a result of :func:`fit_trigrams` to use instead of fitting anew.
     """
     spark = rows.sparkSession
-    names, table = fit_trigrams(rows, sample_rows)
+    names, table = fitted or fit_trigrams(rows, sample_rows)
+    names = [*names, _NONE] if names else []
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,12 +161,16 @@ def identify(rows: DataFrame, least_share: float = LEAST_SHARE, sample_rows: int
     best = joined.withColumn("sum", total).withColumn("top", F.array_max("sum"))
     share = 1 / F.aggregate("sum", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
     best = best.withColumn("probability", share).withColumn("likely", F.get(known, F.array_position("sum", F.col("top")).cast("int") - 1))
-    return best.select("id", "text_hash", F.when(F.col("probability") >= least_share, F.col("likely")).alias("language"),
-                       "probability", "text_language", "declared", "host")
+    return best.select("id", "text_hash", F.when(F.col("probability") >= least_share, F.nullif("likely", F.lit(_NONE))).alias("language"),
+                       "probability", F.nullif("text_language", F.lit(_NONE)).alias("text_language"), "declared", "host")
 
 
 def drop_unidentified(docs: DataFrame, key: str = "doc_id", text: str = "text", declared: str = "lang", host: str = "source") -> DataFrame:
-    """The documents whose language is known, all columns as they are."""
+    """The documents whose language is known, all columns as they are; all documents if none
+    declares a language, as there is nothing to judge by."""
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(declared).alias("declared"), F.col(host).alias("host"))
-    unknown = identify(rows).filter("language IS NULL").select("id", "text_hash").distinct()
+    fitted = fit_trigrams(rows)
+    if not fitted[0]:
+        return docs
+    unknown = identify(rows, fitted=fitted).filter("language IS NULL").select("id", "text_hash").distinct()
     return docs.join(unknown, docs[key].eqNullSafe(unknown["id"]) & (F.xxhash64(docs[text]) == unknown["text_hash"]), "left_anti")
