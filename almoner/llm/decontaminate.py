@@ -82,7 +82,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
                .groupBy(*row).agg(F.sum("new").alias("n_hit")))
     named = (hits.select(*row, "items").distinct().select(*row, F.explode("items").alias("item")).distinct()
              .groupBy(*row).agg(F.array_sort(F.collect_list("item")).alias("items")))
-    found = covered.join(named, [covered[c].eqNullSafe(named[c]) for c in row]).select(
+    # Items without an id hit a document, too, but name nothing.
+    found = covered.join(named, [covered[c].eqNullSafe(named[c]) for c in row], "left").select(
         *[covered[c].alias(f"_{c}") for c in row], "n_hit", "items")
     every = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                         F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), _SEPARATOR), "")).cast("bigint").alias("n_words"))
