@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import decontaminate, exact, language, lengths, near, packed_ids, packing, personal
+from almoner.llm import decontaminate, exact, language, lengths, middle, near, packed_ids, packing, personal, pieces
 from almoner.llm.tokens import vocabulary
 from almoner.plans.workspace import new_run_dir
 
@@ -72,3 +72,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("kinds") - F.size(F.array_remove("kinds", kind))).cast("bigint").alias(f"n_{kind}") for kind in base]
     first = F.filter(spans, lambda s: F.split_part(s, F.lit(":"), F.lit(1)).isin(base))
     return found.select("doc_id", *counts, F.sha2(F.array_join(first, ","), 256).alias("base_sha256"), F.array_join(spans, ",").alias("spans"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and the text that the ids give back."""
+    model = pieces.model_file("piece_bpe_32k.model")
+    found = pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a middle, and restored again."""
+    found = middle.fill_in_middle(_table(spark, folder, "documents"))
+    prefix, inside = middle.part_lengths(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", prefix.alias("prefix_chars"), inside.alias("middle_chars"),
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

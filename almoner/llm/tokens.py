@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,8 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 1_200_000
-"""Most pieces an encoder remembers (about 250 MB); it forgets all of them beyond that."""
+CACHED_BYTES = 250_000_000
+"""Most memory for the pieces that an encoder remembers; it forgets all of them beyond that."""
+LONGEST_CACHED = 64
+"""Longer pieces hardly repeat and are never remembered: texts without spaces are one piece."""
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _CLOSING = ".,;:!?)\"%&$"
@@ -36,7 +39,26 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
-class _Words(dict):
+class Remembered(dict):
+    """Ids of pieces of text, within a limit of bytes."""
+
+    held = 0
+
+    def keep(self, piece: str, ids: bytes | None) -> bytes | None:
+        """Remember the ids of a piece that isn't long, and return them."""
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = ids
+            self.held += sys.getsizeof(piece) + sys.getsizeof(ids) + 100  # the entry itself
+        return ids
+
+    def trim(self) -> None:
+        """Forget everything if the limit is reached."""
+        if self.held > CACHED_BYTES:
+            self.clear()
+            self.held = 0
+
+
+class _Words(Remembered):
     """Ids of the words between single spaces, found when first asked for.
 
     A text's first word has the key " word", as no space stands before it. The value is
@@ -47,6 +69,7 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._single: dict[str, bool] = {}
         shown = tokenizer.normalizer.normalize_str(" A") if tokenizer.normalizer else " A"
         # How the model sees a letter after a space: the mark for the space, and its case.
         *mark, letter = tokenizer.pre_tokenizer.pre_tokenize_str(shown)[0][0]
@@ -70,8 +93,13 @@ class _Words(dict):
             found = None
         else:
             found = self._joined(word, " " if first else "")
-        self[key] = found
-        return found
+        return self.keep(key, found)
+
+    def _stays_single(self, letter: str) -> bool:
+        if letter not in self._single:
+            normalizer = self._tokenizer.normalizer
+            self._single[letter] = len(normalizer.normalize_str(letter)) == 1 if normalizer else True
+        return self._single[letter]
 
     def _joined(self, word: str, first: str) -> bytes:
         """The ids of a word that is more than ASCII letters."""
@@ -79,8 +107,10 @@ class _Words(dict):
         if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
             return self._line_break.join([self[first + lines[0]], *(self[f" {x}"] for x in lines[1:])])
         stem = word.rstrip(_CLOSING)
-        # Up to U+024F, letters and digits are the same in every version of Unicode.
-        if stem != word and stem[-1:].isalnum() and stem[-1] < "\u0250":
+        # Up to U+024F, letters and digits are the same in every version of Unicode. A letter
+        # that the tokenizer turns into several (such as a capital I with a dot, which leaves a
+        # combining dot) may join the punctuation.
+        if stem != word and stem[-1:].isalnum() and stem[-1] < "\u0250" and self._stays_single(stem[-1]):
             return self[first + stem] + self[f" {word[len(stem):]}"]
         return self._stored(self._tokenizer.encode(word if first else f" {word}", add_special_tokens=False).ids)
 
@@ -92,16 +122,15 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
         self._words = _Words(self.tokenizer)
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = Remembered()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        if len(self._words) + len(self._pieces) > CACHED_PIECES:
-            self._words.clear()
-            self._pieces.clear()
         return [self._one(text) if text else b"" for text in texts]
 
     def _one(self, text: str) -> bytes:
+        self._words.trim()
+        self._pieces.trim()
         words = text.split(" ")
         words[0] = f" {words[0]}"
         try:
@@ -112,9 +141,10 @@ class TextEncoder:
     def _spaced(self, text: str) -> bytes:
         """The ids of a text with runs of white space."""
         pieces = _CUT.split(text)
-        new = list(set(pieces).difference(self._pieces))
-        self._pieces.update(zip(new, self._encode(new)))
-        return b"".join(map(self._pieces.__getitem__, pieces))
+        own = {piece: self._pieces.get(piece) for piece in pieces}
+        new = [piece for piece, ids in own.items() if ids is None]
+        own.update((piece, self._pieces.keep(piece, ids)) for piece, ids in zip(new, self._encode(new)))
+        return b"".join(map(own.__getitem__, pieces))
 
     def _encode(self, pieces: list[str], at_once: int = 20_000) -> Iterator[bytes]:
         for i in range(0, len(pieces), at_once):
