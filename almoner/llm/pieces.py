@@ -158,6 +158,8 @@ class PieceEncoder:
         self._words.trim()
         words = _WORD.findall(normalised)
         new = [word for word in set(words) if word not in self._words]
+        if not new:
+            return b"".join(map(self._words.__getitem__, words))
         known, found = self._words, {word: self._words.keep(word, ids) for word, ids in zip(new, self._cut(new))}
         if any(word not in known for word in new):
             known = {word: found.get(word) or self._words[word] for word in words}
@@ -183,24 +185,29 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
     """``doc_id, ids, starts, ends``: piece i of a document is ``ids[i]`` and stands for the
     bytes from ``starts[i]`` up to ``ends[i]`` of its UTF-8 text.
 
     Ids are those of the library, without marks for begin and end. A space that the model
     adds, and bytes beyond the first of a character's replacement, have empty spans. NULL and
-    empty texts have no pieces; other columns are ignored.
+    empty texts have no pieces; other columns are ignored. With ``decode``, the column
+    ``decoded`` has the text that the ids give back, without another pass.
     """
+    columns = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decode
+
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = piece_encoder(model)
         for batch in by_size(batches, "text", 4_000_000):
             found = [own.encode(t) for t in batch["text"].to_pylist()]
             offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part), pa.int32())) for part in zip(*found)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], ["doc_id", "ids", "starts", "ends"])
+            if decode:
+                lists.append(pa.array([own.decode(ids.tolist()) for ids, _, _ in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], ["doc_id", "ids", "starts", "ends", "decoded"][:1 + len(lists)])
 
     rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encoded, "doc_id bigint, ids array<int>, starts array<int>, ends array<int>")
+    return rows.mapInArrow(encoded, columns)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -76,11 +76,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text that the ids give back."""
-    model = pieces.model_file("piece_bpe_32k.model")
-    found = pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model)
+    found = pieces.encode_pieces(_table(spark, folder, "documents"), pieces.model_file("piece_bpe_32k.model"), decode=True)
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def filled_middles(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,8 @@ def test_documents_encode_and_decode(spark):
     got = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
     want = [(d, library.encode(t or ""), library.decode(library.encode(t or ""))) for d, t, _ in rows]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    at_once = pieces.encode_pieces(docs, model, decode=True).select("doc_id", "ids", "decoded").collect()
+    assert sorted(map(str, map(tuple, at_once))) == sorted(map(str, want))
     assert pieces.encode_pieces(docs.limit(0), model).count() == 0
 
 
