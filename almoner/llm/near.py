@@ -5,11 +5,12 @@ Two texts share at most the sum, over all groups, of the smaller count. An R-tre
 over the points carries that bound to whole nodes, and only pairs that pass it
 compare their shingles.
 
-Boxes around points of so many dimensions hardly tell unrelated texts apart, so the
-top of the tree is a lossless split instead. Texts of similar size cut the space of
-hashes into the same slices, more of them than a linked pair can differ in, and every
-text goes to the slices' contents as addresses: a linked pair agrees on one at least.
-Texts connected by shared addresses form a cluster, and each cluster has its own tree.
+One tree over a whole corpus would have to sit in one place. What can't link is therefore
+told apart first, without loss. A text that shares too few shingles with all others
+together has no link at all, which settles nearly every text. Of the others, a linked pair
+has one of both texts' rarest shingles in common, as they can't differ in more than those.
+Texts connected by such shingles form a family, and each family has its own tree. Passages
+that very many texts share are common shingles, so they connect no families.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.components import connected_components
-from almoner.llm.shingles import BITS, from_bytes, mix, shingle_set, to_bytes
+from almoner.llm.shingles import BITS, from_bytes, shingle_set, to_bytes
 from almoner.llm.tokens import by_size
 from almoner.plans.workspace import new_run_dir, write_table
 
@@ -32,56 +34,15 @@ GROUPS = 64
 LEAF = 32
 BROADCAST_ROWS = 2_000_000
 """Most members of clusters that are sent to every executor (some 60 MB); more are joined by a shuffle."""
-TILE = 4096
-"""Most texts of a cluster that one tree holds. Larger clusters are split into ranges of
+TILE = 4_000_000
+"""Most shingles that one tree holds (some 50 MB). Larger families are split into ranges of
 set sizes, and ranges that are still larger are joined tile by tile."""
+RANGE = 4_000_000
+"""About how many shingles a task compares at a time when it looks for shared ones."""
 
 _SETS = "doc_id bigint, text_hash bigint, node bigint, n_shingles bigint, shingles binary"
 
 
-class _Bands:
-    """Ranges of set sizes, and the addresses of a set in them, for ``percent`` similarity."""
-
-    def __init__(self, percent: int) -> None:
-        self.percent = percent
-        self.floors, self.differ = [1], []
-
-    def _band(self, k: int) -> tuple[int, int, int]:
-        """Least and largest size of band ``k``, and in how many elements a linked pair of it can differ."""
-        while len(self.floors) < k + 2:
-            self.floors.append(int(self.floors[-1] * 1.3) + 1)
-            self.differ.append(2 * (self.floors[-1] - 1) * (100 - self.percent) // (100 + self.percent))
-        return self.floors[k], self.floors[k + 1] - 1, self.differ[k]
-
-    def addresses(self, shingles: np.ndarray) -> np.ndarray:
-        """What the set shares at least one of with every set that is similar enough."""
-        n, k, out = len(shingles), 0, []
-        while n * 100 >= self.percent * self._band(k)[0]:
-            _, most, differ = self._band(k)
-            if n <= most:
-                out.append(self._in_band(shingles, k, differ))
-            k += 1
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
-
-    @staticmethod
-    def _in_band(shingles: np.ndarray, k: int, differ: int) -> np.ndarray:
-        # A slice counts with two elements or more, as many unrelated texts share one. With
-        # ``spare`` slices more than needed, a pair agrees on one that counts, unless more
-        # than that don't count in both sets.
-        spare, least = differ * 45 // 100, 1 + (differ > 0)
-        slices = differ + 1 + spare
-        edges = np.arange(slices + 1, dtype=np.uint64) * np.uint64(2**BITS // slices)
-        edges[-1] = 2**BITS
-        at = np.searchsorted(shingles, edges)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-        full = np.flatnonzero(at[1:] - at[:-1] >= least)
-        keys = mix(sums[at[full + 1]] - sums[at[full]] + full.astype(np.uint64) * np.uint64(0xA24BAED4963EE407) + np.uint64(k))
-        if slices - len(full) > spare:
-            # Such sets also meet in one of their smallest elements.
-            keys = np.concatenate((keys, mix(shingles[:differ + 1] + np.uint64((k + 1) << BITS))))
-        return keys
-
-
 def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, text_hash, node, n_shingles, shingles``. ``node`` is a 63-bit hash of the set, so copies
     are one node from the start; those that follow another nearby leave out the shingles."""
@@ -100,43 +61,112 @@ def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "
     return wanted.mapInArrow(sets, _SETS)
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all texts sharing an address: each to the smallest one nearby."""
-    def meet(address: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The addresses, each with its first node, and the links of all others to that."""
-        order = np.lexsort((node, address))
-        address, node = address[order], node[order]
-        new = np.ones(len(address), dtype=bool)
-        new[1:] = address[1:] != address[:-1]
-        first = node[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-        return address[new], node[new], np.unique(np.stack((node, first))[:, node != first], axis=1)
-
-    def addressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = _Bands(percent)
-        for batch in by_size(batches, "shingles", 32_000_000):
-            keys = [bands.addresses(from_bytes(s)) for s in batch["shingles"].to_pylist()]
-            node = np.repeat(batch["node"].to_numpy(), [len(k) for k in keys])
-            # Of an address that many texts here share, one goes on to meet the other tasks'.
-            # Links found already go along, told apart by a negative node.
-            address, first, near = meet(np.concatenate(keys).view(np.int64), node)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((address, near[1]))), pa.array(np.concatenate((first, -1 - near[0])))],
-                                             ["address", "node"])
-
+def _deal(sets: DataFrame, ranges: int) -> DataFrame:
+    """All shingles of the same range of hashes in one place, sorted by range: the ``keys`` (32
+    bits of each hash), and the ``nodes`` they come from, with ``counts`` and ``limits``."""
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "shingles", 8_000_000):
+            flat = from_bytes(b"".join(batch["shingles"].to_pylist()))
+            row = np.repeat(np.arange(batch.num_rows), pc.binary_length(batch["shingles"]).to_numpy() // 6)
+            part = ((flat >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            part, row, keys = part[order], row[order], flat[order].astype("<u4")
+            # Runs of one set's shingles within a range.
+            starts = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
+            counts = np.diff(np.append(starts, len(part))).astype("<u4")
+            nodes, limits = (batch[c].to_numpy()[row[starts]] for c in ("node", "most"))
+            found, first = np.unique(part[starts], return_index=True)
+            cuts = [*first.tolist(), len(starts)]
+            at = [*starts[first].tolist(), len(keys)]
+            blobs = [[x[i:j].tobytes() for i, j in zip(where, where[1:])] for x, where in
+                     ((keys, at), (nodes.astype("<i8"), cuts), (counts, cuts), (limits.astype("<i4"), cuts))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *[pa.array(x, pa.binary()) for x in blobs]],
+                                             ["range", "keys", "nodes", "counts", "limits"])
+
+    if "most" not in sets.columns:
+        sets = sets.withColumn("most", F.lit(0))
+    rows = sets.select("node", "shingles", F.col("most").cast("int")).mapInArrow(dealt, "range int, keys binary, nodes binary, counts binary, limits binary")
+    return rows.repartition("range").sortWithinPartitions("range")
+
+
+def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of each range: the node and the limit of every shingle, its number among the range's distinct
+    ones, and the rarity of those: 0 for a shingle of one set only, and one more for each doubling."""
+    def one(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        keys, nodes, counts, limits = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*rows), ("<u4", "<i8", "<u4", "<i4")))
+        # Copies may have been stored more than once, but are one set.
+        new = np.zeros(len(nodes), dtype=bool)
+        new[np.unique(nodes, return_index=True)[1]] = True
+        keys, counts = keys[np.repeat(new, counts)], counts[new]
+        _, number, sets = np.unique(keys, return_inverse=True, return_counts=True)
+        return np.repeat(nodes[new], counts), np.repeat(limits[new], counts), number, np.ceil(np.log2(sets)).astype(np.int32)
+
+    current, rows = None, []
+    for batch in batches:
+        for own, *row in zip(*(batch[c].to_pylist() for c in ("range", "keys", "nodes", "counts", "limits"))):
+            if own != current and rows:
+                yield one(rows)
+                rows = []
+            current = own
+            rows.append(row)
+    if rows:
+        yield one(rows)
+
+
+def _shared(sets: DataFrame, ranges: int) -> DataFrame:
+    """``node, rarity, n``: how many shingles of each set other sets have, too, by rarity."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, _, number, rarity in _ranges(batches):
+            rarity = rarity[number]
+            node, rarity = node[rarity > 0], rarity[rarity > 0]
+            order = np.lexsort((rarity, node))
+            node, rarity = node[order], rarity[order]
+            starts = np.flatnonzero(np.concatenate(([True], (node[1:] != node[:-1]) | (rarity[1:] != rarity[:-1])))) if len(node) else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(node[starts]), pa.array(rarity[starts]), pa.array(np.diff(np.append(starts, len(node))))],
+                                             ["node", "rarity", "n"])
+
+    return _deal(sets, ranges).mapInArrow(counted, "node bigint, rarity int, n bigint").groupBy("node", "rarity").agg(F.sum("n").alias("n"))
+
+
+def _candidates(sets: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The sets that may have a link, and links ``a, b`` that connect all those sharing one of their rarest shingles."""
     def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b["address"].to_numpy(), b["node"].to_numpy()) for b in batches if b.num_rows]
-        if parts:
-            address, node = (np.concatenate(x) for x in zip(*parts))
-            link = node < 0
-            near = np.concatenate((meet(address[~link], node[~link])[2], np.stack((-1 - node[link], address[link]))), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(near[0]), pa.array(near[1])], ["a", "b"])
-
-    return (sets.filter("n_shingles > 0 AND shingles IS NOT NULL").select("node", "shingles")
-            .mapInArrow(addressed, "address bigint, node bigint").repartition("address").mapInArrow(met, "a bigint, b bigint"))
+        for node, limit, number, rarity in _ranges(batches):
+            near = (rarity[number] > 0) & (rarity[number] <= limit)
+            node, number = node[near], number[near]
+            order = np.lexsort((node, number))
+            node, number = node[order], number[order]
+            new = np.concatenate(([True], number[1:] != number[:-1])) if len(node) else np.zeros(0, bool)
+            first = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
+            links = np.unique(np.stack((node, first))[:, node != first], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+
+    def ranges(of: DataFrame) -> int:
+        return 1 + (of.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE
+
+    # All that a set has in common with a linked one is at least this part of it.
+    enough = F.ceil(F.col("n_shingles") * percent / 100)
+    whole = sets.filter("n_shingles > 0 AND shingles IS NOT NULL").select("node", "n_shingles", "shingles")
+    common = _shared(whole, ranges(whole)).groupBy("node").agg(F.sum("n").alias("n"))
+    some = write_table(whole.join(common, "node").filter(F.col("n") >= enough).drop("n").dropDuplicates(["node"]), f"{folder}/some")
+
+    # The rarest shingles, one more than a linked set can lack, are those up to a rarity.
+    number = ranges(some)
+    shared = _shared(some, number).join(some.select("node", "n_shingles"), "node")
+    up = Window.partitionBy("node").orderBy("rarity").rowsBetween(Window.unboundedPreceding, -1)
+    rarer = F.col("n_shingles") - F.sum("n").over(Window.partitionBy("node")) + F.coalesce(F.sum("n").over(up), F.lit(0))
+    most = (shared.select("node", "rarity", (rarer < F.col("n_shingles") - enough + 1).alias("needed")).filter("needed")
+            .groupBy("node").agg(F.max("rarity").alias("most")))
+    limited = some.join(most, "node", "left").withColumn("most", F.coalesce("most", F.lit(0)))
+    return some, _deal(limited, number).mapInArrow(met, "a bigint, b bigint")
 
 
 class PointTree:
-    """Points of group counts in leaves of up to :data:`LEAF`, ordered by size and then by
-    counts, with each leaf's largest counts and range of sizes."""
+    """An R-tree of points of group counts, packed in the order of set sizes and then of counts.
+
+    Every node holds up to :data:`LEAF` points or nodes, with their largest counts and their
+    range of sizes.
+    """
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
         self.percent = percent
@@ -145,20 +175,27 @@ class PointTree:
         group = (flat >> np.uint64(BITS - 6)).astype(np.int64) + np.repeat(np.arange(len(sets)) * GROUPS, sizes)
         points = np.bincount(group, minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
         self.order = np.lexsort((*points.T[:4], sizes))
-        self.sets, self.sizes, self.points = [sets[i] for i in self.order], sizes[self.order], points[self.order]
-        self.starts = np.arange(0, len(sets), LEAF)
-        self.tops = np.maximum.reduceat(self.points, self.starts)
-        self.least, self.most = self.sizes[self.starts], np.maximum.reduceat(self.sizes, self.starts)
+        self.sets, self.sizes = [sets[i] for i in self.order], sizes[self.order]
+        # From the points up to the root: largest counts, least and largest size.
+        self.levels = [(points[self.order], self.sizes, self.sizes)]
+        while len(self.levels[-1][0]) > 1:
+            tops, least, most = self.levels[-1]
+            starts = np.arange(0, len(tops), LEAF)
+            self.levels.append((np.maximum.reduceat(tops, starts), least[starts], np.maximum.reduceat(most, starts)))
 
     def within_reach(self, i: int) -> np.ndarray:
         """The later points whose texts may be similar enough to that of point ``i``."""
-        size, point, part = self.sizes[i], self.points[i], 100 + self.percent
-        leaf = i // LEAF
-        bound = np.minimum(self.tops[leaf:], point).sum(axis=1)
-        open_ = np.flatnonzero((bound * part >= self.percent * (size + self.least[leaf:])) & (self.percent * self.least[leaf:] <= 100 * size)) + leaf
-        near = (self.starts[open_][:, None] + np.arange(LEAF)).ravel()
-        near = near[(near > i) & (near < len(self.sets))]
-        return near[np.minimum(self.points[near], point).sum(axis=1) * part >= self.percent * (size + self.sizes[near])]
+        size, point, part = self.sizes[i], self.levels[0][0][i], 100 + self.percent
+        open_ = np.zeros(1, dtype=np.int64)
+        for level in range(len(self.levels) - 1, -1, -1):
+            tops, least, most = self.levels[level]
+            if level < len(self.levels) - 1:
+                open_ = (open_[:, None] * LEAF + np.arange(LEAF)).ravel()
+                open_ = open_[(open_ >= i // LEAF ** level) & (open_ < len(tops))]
+            bound = np.minimum(tops[open_], point).sum(axis=1)
+            open_ = open_[(bound * part >= self.percent * (size + least[open_])) & (self.percent * least[open_] <= 100 * size)
+                          & (self.percent * size <= 100 * most[open_])]
+        return open_[open_ > i]
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Pairs of similar sets that connect all sets that links connect, as numbers in the given order.
@@ -189,30 +226,27 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
             pairs = [(nodes[i], nodes[j]) for i, j in PointTree(held, percent).links()]
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-        block, seen, nodes, held = None, set(), [], []
+        block, nodes, held = None, [], []
         for batch in batches:
             for own, node, stored in zip(zip(*(batch[c].to_pylist() for c in ("component", "sizes", "i", "j"))), batch["node"].to_pylist(), batch["shingles"].to_pylist()):
                 if own != block and held:
                     yield search()
                     nodes, held = [], []
-                if own != block:
-                    block, seen = own, set()
-                if node not in seen:
-                    seen.add(node)
-                    nodes.append(node)
-                    held.append(from_bytes(stored))
+                block = own
+                nodes.append(node)
+                held.append(from_bytes(stored))
         if held:
             yield search()
 
-    sets = sets.filter("shingles IS NOT NULL")
     # Linked sets are of the same range of sizes or of neighbouring ones, as a range is a
     # little wider than sizes can differ. So a range holds its own sets and those below it.
     number = F.floor(F.log("n_shingles") / math.log(101 / percent))
     ranges = F.explode(F.when(F.col("n") <= TILE, F.array(F.lit(0))).otherwise(F.array(number, number + 1))).alias("sizes")
-    ranged = (clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
-              .join(sets.select("node", "n_shingles").distinct(), "node").select("component", "node", ranges))
+    member = clusters.join(sets.select("node", "n_shingles"), "node")
+    ranged = (member.join(member.groupBy("component").agg(F.sum("n_shingles").alias("n")), "component")
+              .select("component", "node", "n_shingles", ranges))
     # A range beyond one tile is dealt into tiles, and each pair of tiles is a block.
-    size = ranged.groupBy("component", "sizes").agg(F.count(F.lit(1)).alias("n"))
+    size = ranged.groupBy("component", "sizes").agg(F.sum("n_shingles").alias("n"))
     tiles = F.ceil(F.col("n") / TILE * 2).cast("int")
     own = F.when(F.col("n") <= TILE, 0).otherwise(F.pmod(F.xxhash64("node"), tiles)).cast("int")
     other = F.explode(F.when(F.col("n") <= TILE, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), tiles - 1))).alias("other")
@@ -226,9 +260,10 @@ def _links(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
 
 def _members(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component`` of every row; linked rows have the same component."""
-    sets = write_table(shingle_sets(docs, words, key, text), f"{new_run_dir(docs.sparkSession, 'near')}/sets")
-    clusters = connected_components(_candidates(sets, percent))
-    groups = connected_components(_links(sets, clusters, percent))
+    folder = new_run_dir(docs.sparkSession, "near")
+    sets = write_table(shingle_sets(docs, words, key, text), f"{folder}/sets")
+    some, candidates = _candidates(sets, percent, folder)
+    groups = connected_components(_links(some, connected_components(candidates), percent))
     return sets.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component"))
 
