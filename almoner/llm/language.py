@@ -45,6 +45,20 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, hidden, " ")
 
 
+# The two-letter language codes of ISO 639-1. Pages declare thousands of other strings.
+LANGUAGES = """
+aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn
+ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os
+pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw
+ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
+
+
+def _known(declared: Column) -> Column:
+    return F.when(declared.isin(LANGUAGES), declared)
+
+
 def declared_language(html: Column) -> Column:
     """Main part of the language that the ``html`` element names; NULL if none."""
     lang = F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
@@ -80,7 +94,7 @@ def fit_trigrams(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(n[found])],
                                                  ["declared", "bucket", "n"])
 
-    labelled = rows.filter("declared IS NOT NULL").select("declared", "text", F.shiftrightunsigned(F.xxhash64("id", "text"), 1).alias("order"))
+    labelled = rows.withColumn("declared", _known(F.col("declared"))).filter("declared IS NOT NULL").select("declared", "text", F.shiftrightunsigned(F.xxhash64("id", "text"), 1).alias("order"))
     # The share of hashes that gives a language its rows, and its first row in any case.
     share = F.least(F.lit(1.0), sample_rows / F.greatest(F.count("text"), F.lit(1))) * float(1 << 63)
     last = labelled.groupBy("declared").agg(F.greatest(F.min(F.when(F.col("text").isNotNull(), F.col("order"))), share.cast("bigint")).alias("last"))
@@ -104,7 +118,7 @@ def identify(rows: DataFrame, least_share: float = LEAST_SHARE, sample_rows: int
 
     ``language`` is NULL where the text has no letters, is likely in none of the declared
     languages, or no language reaches ``least_share``, ``text_language`` is what the text alone suggests. NULL in
-    ``declared`` or ``host`` means no evidence of that kind; rows that repeat an id are
+    ``declared`` or ``host`` means no evidence of that kind, as does a code that is not in :data:`LANGUAGES`; rows that repeat an id are
     judged each by its own text. Without any declared language nothing is identified.
     ``fitted`` is a result of :func:`fit_trigrams` to use instead of fitting anew.
     """
@@ -122,7 +136,7 @@ def identify(rows: DataFrame, least_share: float = LEAST_SHARE, sample_rows: int
             kept = [batch[c] for c in ("id", "text_hash", "declared", "host")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(fits, pa.list_(pa.float64()))], ["id", "text_hash", "declared", "host", "fit"])
 
-    wanted = rows.select(F.col("id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_hash"), "declared", "host", "text")
+    wanted = rows.select(F.col("id").cast("bigint").alias("id"), F.xxhash64("text").alias("text_hash"), _known(F.col("declared")).alias("declared"), "host", "text")
     scored = wanted.mapInArrow(score, "id bigint, text_hash bigint, declared string, host string, fit array<double>")
     scored = write_table(scored, f"{new_run_dir(spark, 'language')}/scores")
     number = F.array_position("fit", F.array_max("fit")).cast("int")

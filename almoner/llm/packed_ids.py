@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.tokens import encoded, encoder
@@ -86,10 +86,10 @@ def write_ids(docs: DataFrame, path: str, definition: str, end_id: int | None =
 def _blocks(spark: SparkSession, path: str, between: tuple[int, int] | None) -> DataFrame:
     """The blocks, each with ``start``: the ids of the whole table before it."""
     table = spark.read.schema(_BLOCK_DDL).parquet(path)
-    # One row for each part that was written.
-    parts = table.groupBy("part").agg(F.sum("n_ids").alias("n")).withColumnRenamed("part", "_part")
-    earlier = F.broadcast(parts.join(F.broadcast(parts.select(F.col("_part").alias("_p"), F.col("n").alias("_n"))),
-                                     F.col("_p") < F.col("_part"), "left").groupBy("_part").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_before")))
+    # One row for each part that was written, so one task sums them all.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = table.groupBy(F.col("part").alias("_part")).agg(F.sum("n_ids").alias("_n"))
+    earlier = F.broadcast(parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
     if between:
         table = table.filter((F.col("last_doc") >= between[0]) & (F.col("first_doc") <= between[1]))
     return (table.join(earlier, F.col("part") == F.col("_part"))

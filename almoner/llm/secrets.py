@@ -132,20 +132,25 @@ def with_features(candidates: DataFrame, words: list[str]) -> DataFrame:
     return candidates.mapInArrow(add, schema.simpleString()[7:-1] + ",features:array<double>")
 
 
-def train(labelled: DataFrame, rows: int = LABELLED_ROWS) -> RandomForestClassificationModel:
-    """A forest fitted on findings with ``features`` and ``label`` (1 for a secret).
+def train(labelled: DataFrame, rows: int = LABELLED_ROWS) -> RandomForestClassificationModel | None:
+    """A forest fitted on findings with ``features`` and ``label`` (1 for a secret); None
+    unless there are findings of both labels, as one kind alone teaches nothing.
 
     A candidate counts once for each label, however often it occurs. Of each label, the
     ``rows / 2`` that come first by a hash of their text are taken.
     """
+    if labelled.filter("label IS NOT NULL").select("label").distinct().count() < 2:
+        return None
     distinct = labelled.filter("label IS NOT NULL").groupBy("candidate", F.col("label").cast("double").alias("label")).agg(F.min("features").alias("features"))
     secret, false = (distinct.filter(F.col("label") == label).orderBy(F.xxhash64("candidate"), "candidate").limit(rows // 2) for label in (1, 0))
     some = secret.unionByName(false).select(array_to_vector("features").alias("features"), "label")
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=17).fit(some)
 
 
-def score(findings: DataFrame, forest: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
-    """Each finding's ``probability`` of being a secret and whether it reaches ``least``."""
+def score(findings: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
+    """Each finding's ``probability`` of being a secret and whether it reaches ``least``; both
+    are NULL without a forest."""
+    if forest is None:
+        return findings.select("doc_id", "start", "stop", "candidate", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("secret"))
     judged = forest.transform(findings.withColumn("features", array_to_vector("features")))
-    probability = F.get(vector_to_array("probability"), F.lit(1)) if forest.numClasses > 1 else F.lit(0.0)
-    return judged.withColumn("p", probability).select("doc_id", "start", "stop", "candidate", F.col("p").alias("probability"), (F.col("p") >= least).alias("secret"))
+    return judged.withColumn("p", F.get(vector_to_array("probability"), F.lit(1))).select("doc_id", "start", "stop", "candidate", F.col("p").alias("probability"), (F.col("p") >= least).alias("secret"))
