@@ -33,7 +33,7 @@ from almoner.plans.workspace import new_run_dir, write_table
 GROUPS = 64
 LEAF = 32
 BROADCAST_ROWS = 2_000_000
-"""Most members of clusters that are sent to every executor (some 60 MB); more are joined by a shuffle."""
+"""Most sets whose numbers are sent to every executor (some 60 MB); more are joined by a shuffle."""
 TILE = 4_000_000
 """Most shingles that one tree holds (some 50 MB). Larger families are split into ranges of
 set sizes, and ranges that are still larger are joined tile by tile."""
@@ -148,7 +148,11 @@ def _candidates(sets: DataFrame, percent: int, folder: str) -> tuple[DataFrame,
     enough = F.ceil(F.col("n_shingles") * percent / 100)
     whole = sets.filter("n_shingles > 0 AND shingles IS NOT NULL").select("node", "n_shingles", "shingles")
     common = _shared(whole, ranges(whole)).groupBy("node").agg(F.sum("n").alias("n"))
-    some = write_table(whole.join(common, "node").filter(F.col("n") >= enough).drop("n").dropDuplicates(["node"]), f"{folder}/some")
+    close = whole.select("node", "n_shingles").join(common, "node").filter(F.col("n") >= enough).select("node").distinct()
+    close = write_table(close, f"{folder}/close")
+    if close.count() <= BROADCAST_ROWS:
+        close = F.broadcast(close)
+    some = write_table(whole.join(close, "node", "left_semi").dropDuplicates(["node"]), f"{folder}/some")
 
     # The rarest shingles, one more than a linked set can lack, are those up to a rarity.
     number = ranges(some)
