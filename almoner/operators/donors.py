@@ -211,3 +211,21 @@ def donor_gift_cohorts(t: Tables) -> DataFrame:
            .withColumn("retention_pct", pct("active_donors", "cohort_donors")))
     return shape(out, "cohort_year int, gift_year int, years_since int, cohort_donors bigint, "
                       "active_donors bigint, retention_pct decimal(5,2)").orderBy("cohort_year", "gift_year")
+
+
+def donor_year_statements(t: Tables) -> DataFrame:
+    """Giving statements to send at the end of a year: contact details, number and total of the
+    donor's gifts, and the list of them by date and id.
+
+    A gift has a date and an amount, whatever its status. A gift to an unknown project has no
+    project name. Every donor and year with a gift has one row, as long as its list.
+    """
+    gifts = (t.donation.where(F.col("donation_date").isNotNull() & F.col("amount").isNotNull())
+             .select("donor_id", "project_id", "donation_id", "donation_date", "amount")
+             .join(t.projects.select("project_id", F.col("name").alias("project_name")), "project_id", "left"))
+    listed = gifts.groupBy("donor_id", F.year("donation_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("gift_count"), F.sum("amount").cast("decimal(25,2)").alias("total_amount"),
+        F.array_sort(F.collect_list(F.struct("donation_date", "donation_id", "project_name", "amount"))).alias("_gifts"))
+    gift = F.transform("_gifts", lambda g: F.struct(*[g[c].alias(c) for c in ("donation_id", "donation_date", "project_name", "amount")]))
+    return t.donor.select("donor_id", "name", "email", "address").join(listed, "donor_id").select(
+        "donor_id", "year", "name", "email", "address", "gift_count", "total_amount", gift.alias("gifts"))

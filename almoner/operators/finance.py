@@ -8,7 +8,7 @@ what the original reports printed; the corrected variants give true sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.exprs import (balance_status, div_round, full_name, pct,
@@ -218,3 +218,30 @@ def search_expenses(t: Tables, project_id: int, category: str, start: str, end:
              .join(t.staff.select("staff_id", full_name().alias("staff_name")), "staff_id", "left"))
     return shape(named, "expense_id bigint, project_id bigint, project_name string, staff_id bigint, staff_name string, "
                         "amount decimal(15,2), expense_date timestamp_ntz, category string, description string")
+
+
+def project_cash_shortfalls(t: Tables) -> DataFrame:
+    """Projects that at some time had spent more than they had received: the first such day,
+    the lowest balance with its first day, and the balance at the end.
+
+    A day's gifts and expenses count together, whatever their time or status; rows without a
+    date or an amount count nowhere. Both tables are summed by project and day before they
+    meet, so a project's timeline has one row a day at most.
+    """
+    def daily(rows: DataFrame, date: str, amount: Column) -> DataFrame:
+        return (rows.where(F.col(date).isNotNull() & F.col("amount").isNotNull())
+                .groupBy("project_id", F.col(date).cast("date").alias("day")).agg(F.sum(amount).cast("decimal(26,2)").alias("change")))
+
+    changes = daily(t.donation, "donation_date", F.col("amount")).unionByName(daily(t.expenses, "expense_date", -F.col("amount")))
+    days = changes.groupBy("project_id", "day").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = days.withColumn("balance", F.sum("change").over(so_far))
+    lowest = (timeline.groupBy("project_id").agg(
+        F.min(F.when(F.col("balance") < 0, F.col("day"))).alias("first_short_date"),
+        F.min(F.struct("balance", "day")).alias("lowest"), F.sum("change").alias("final_balance"))
+        .where(F.col("first_short_date").isNotNull()))
+    out = t.projects.select("project_id", "name").join(lowest, "project_id").select(
+        "project_id", "name", "first_short_date", F.col("lowest.balance").alias("lowest_balance"),
+        F.col("lowest.day").alias("lowest_date"), "final_balance")
+    return shape(out, "project_id bigint, name string, first_short_date date, lowest_balance decimal(26,2), "
+                      "lowest_date date, final_balance decimal(26,2)")

@@ -209,3 +209,36 @@ def approx_ngo_volunteer_reach(t: Tables, lg_config_k: int = 16) -> DataFrame:
     out = t.ngo.select("ngo_id").join(est, "ngo_id", "left").select(
         "ngo_id", F.coalesce(F.col("_e"), F.lit(0)).cast("double").alias("volunteer_estimate"))
     return shape(out, "ngo_id bigint, volunteer_estimate double")
+
+
+def ngo_annual_statement(t: Tables) -> DataFrame:
+    """Every NGO by calendar year: money raised and spent, the balance carried forward, events
+    held, and the volunteers signed up for them with their hours.
+
+    A year appears if a project of the NGO has a dated gift, expense or event in it. Each kind
+    of fact is summed by NGO and year for itself. Repeated sign-ups of a volunteer add their
+    hours each time but count one volunteer, known or not.
+    """
+    projects = t.projects.select("project_id", "ngo_id").join(t.ngo.select("ngo_id"), "ngo_id", "left_semi")
+    none = F.lit(0).cast("decimal(25,2)")
+
+    def money(rows: DataFrame, date: str, name: str) -> DataFrame:
+        sums = (rows.where(F.col(date).isNotNull()).groupBy("project_id", F.year(date).alias("year"))
+                .agg(F.coalesce(F.sum("amount"), none).alias(name)))
+        return sums.join(projects, "project_id").groupBy("ngo_id", "year").agg(F.sum(name).alias(name))
+
+    events = (t.ngo_events.where(F.col("event_date").isNotNull()).select("event_id", "project_id", F.year("event_date").alias("year"))
+              .join(projects, "project_id").select("event_id", "ngo_id", "year"))
+    held = events.groupBy("ngo_id", "year").agg(F.count(F.lit(1)).alias("events_held"))
+    # A volunteer's sign-ups become one row per event, then per NGO and year, before they are counted.
+    people = (t.event_volunteers.groupBy("event_id", "volunteer_id").agg(F.sum("hours_volunteered").alias("hours"))
+              .join(events, "event_id").groupBy("ngo_id", "year", "volunteer_id").agg(F.sum("hours").alias("hours"))
+              .groupBy("ngo_id", "year").agg(F.count("volunteer_id").alias("volunteers"), F.sum("hours").alias("hours")))
+    keys = ["ngo_id", "year"]
+    facts = (money(t.donation, "donation_date", "raised").join(money(t.expenses, "expense_date", "spent"), keys, "full")
+             .join(held, keys, "full").join(people, keys, "left"))
+    years = facts.select(*keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("raised", "spent", "events_held", "volunteers", "hours")])
+    carried = Window.partitionBy("ngo_id").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = years.withColumn("balance", F.sum(F.col("raised") - F.col("spent")).over(carried))
+    return shape(out, "ngo_id bigint, year int, raised decimal(25,2), spent decimal(25,2), balance decimal(26,2), "
+                      "events_held bigint, volunteers bigint, hours decimal(16,2)")

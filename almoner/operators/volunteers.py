@@ -274,3 +274,34 @@ def search_participation(t: Tables, status: str, start: str, end: str, search: s
              .join(t.volunteer.select("volunteer_id", full_name().alias("volunteer_name")), "volunteer_id", "left"))
     return shape(found, "ev_id bigint, event_id bigint, event_name string, event_date timestamp_ntz, volunteer_id bigint, "
                         "volunteer_name string, participation_status string, hours_volunteered decimal(6,2)")
+
+
+def requested_history(t: Tables, ids: IdSet) -> DataFrame:
+    """The history of :func:`volunteer_history` for every id asked for: an id that no volunteer
+    has gives one row with status NOT FOUND.
+
+    The ids cut the sign-ups before these are joined or summed.
+    """
+    people = (requested(t, ids, "volunteer", "volunteer_id").where(F.col("volunteer_id").isNotNull())
+              .join(t.volunteer.select("volunteer_id", full_name().alias("full_name"), F.lit(True).alias("_known")), "volunteer_id", "left"))
+    signups = t.event_volunteers.join(people.where("_known").select("volunteer_id"), "volunteer_id", "left_semi")
+    hours = signups.groupBy("volunteer_id").agg(F.sum("hours_volunteered").alias("_hours"))
+    listed = (signups.select("ev_id", "event_id", "volunteer_id", "participation_status", "hours_volunteered")
+              .join(t.ngo_events.select("event_id", F.col("name").alias("event_name"), F.date_format("event_date", "yyyy-MM-dd").alias("event_date")), "event_id"))
+    level = F.when(F.col("_known"), volunteer_level(F.coalesce("_hours", _zero_hours()))).otherwise("NOT FOUND")
+    out = people.join(hours, "volunteer_id", "left").join(listed, "volunteer_id", "left").withColumn("status", level)
+    return shape(out, "volunteer_id bigint, ev_id bigint, full_name string, event_name string, event_date string, "
+                      "participation_status string, hours_volunteered decimal(6,2), status string")
+
+
+def event_staffing_gap(t: Tables) -> DataFrame:
+    """Events at which fewer volunteers were present than planned. A volunteer counts once, and
+    only under the exact status PRESENT; events where nobody was present count 0."""
+    present = (t.event_volunteers.where(F.col("participation_status") == "PRESENT").select("event_id", "volunteer_id").distinct()
+               .groupBy("event_id").agg(F.count("volunteer_id").alias("present_volunteers")))
+    planned = t.event_plans.where(F.col("planned_volunteers") > 0)
+    out = (t.ngo_events.select("event_id", F.col("name").alias("event_name"), "event_date").join(planned, "event_id")
+           .join(present, "event_id", "left").withColumn("present_volunteers", F.coalesce("present_volunteers", F.lit(0)))
+           .withColumn("shortfall", F.col("planned_volunteers") - F.col("present_volunteers")).where(F.col("shortfall") > 0))
+    return shape(out, "event_id bigint, event_name string, event_date timestamp_ntz, planned_volunteers bigint, "
+                      "present_volunteers bigint, shortfall bigint")

@@ -21,7 +21,8 @@ from almoner.functions.exprs import shape
 from almoner.operators import edits, integrity, rollups, rules
 from almoner.plans import reports
 from almoner.plans.workspace import new_run_dir, read_if_committed, write_table
-from almoner.schema import SIGNUPS
+from almoner.schema import SIGNUPS, SPECS, STORED_TABLES
+from almoner.sources.csv_files import load_csv
 from almoner.sources.intake import conform_donations, distinct_messages, read_donation_intake
 from almoner.sources.tables import read_tables
 
@@ -154,6 +155,65 @@ def insert_expenses(spark: SparkSession, folder: str, batch: DataFrame, stored:
     return done[0]
 
 
+def update_expenses(spark: SparkSession, folder: str, changes: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Apply changes (``seq`` and the columns of an expense) to stored expenses by key: writes the
+    new ``expenses`` table and the rejected changes with their code to ``quarantine``;
+    returns the new table."""
+    out = _out(spark, out_dir, "update_expenses")
+    done = _committed(spark, out, "quarantine", "expenses")
+    if done is None:
+        t = read_tables(spark, folder)
+        # Checked once; both outputs are read from what was written.
+        checked = write_table(edits.check_updates(t, "expenses", changes), f"{out}/changes")
+        write_table(checked.where(F.col("error_code").isNotNull()), f"{out}/quarantine")
+        write_table(edits.apply_updates(t, "expenses", checked), f"{out}/expenses")
+        done = _committed(spark, out, "quarantine", "expenses")
+    return done[1]
+
+
+def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the ten tables from the CSV exports ``<csv_dir>/<table>.csv``: accepted records go to
+    ``<table>.parquet`` as typed tables, which :func:`read_tables` reads, the others with their
+    text and reason to ``quarantine/<table>``. Returns ``table_name, record_key, error_code`` of every record."""
+    out = _out(spark, out_dir, "load_csv_exports")
+    outcomes = []
+    for spec in STORED_TABLES:
+        accepted, rejected = f"{out}/{spec.name}.parquet", f"{out}/quarantine/{spec.name}"
+        if read_if_committed(spark, rejected) is None:
+            # Records are read and parsed once. Few are rejected.
+            records = write_table(load_csv(spark, spec.name, f"{csv_dir.rstrip('/')}/{spec.name}.csv"), f"{out}/records/{spec.name}")
+            write_table(records.where(F.col("error_code").isNull()).select(*spec.column_names), accepted)
+            write_table(records.where(F.col("error_code").isNotNull()), rejected)
+        name, key = F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("record_key")
+        outcomes += [spark.read.parquet(accepted).select(name, key, F.lit(None).cast("string").alias("error_code")),
+                     spark.read.parquet(rejected).select(name, key, "error_code")]
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def build_consistent_copy(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the ten tables so that every reference holds: writes ``<table>.parquet`` without the
+    rows that lack a parent and all that depends on them, and these rows in full, with their
+    cause, to ``quarantine/<table>``. Returns ``table_name, row_key, cause`` of every removed row.
+
+    Tables are copied parents first, so each row is judged once, by parents already settled.
+    """
+    out = _out(spark, out_dir, "consistent_copy")
+    given, kept = read_tables(spark, folder), read_tables(spark, out)
+    removed = []
+    for name in integrity.dependency_order():
+        quarantine = f"{out}/quarantine/{name}"
+        rows = given[name]
+        if SPECS[name].references:
+            judged = integrity.flag_unsupported(rows, name, given, kept)
+            if read_if_committed(spark, quarantine) is None:
+                write_table(judged.where(F.col("cause").isNull()).drop("cause"), f"{out}/{name}.parquet")
+                write_table(judged.where(F.col("cause").isNotNull()), quarantine)
+            removed.append(spark.read.parquet(quarantine).select(F.lit(name).alias("table_name"), F.col(SPECS[name].key).alias("row_key"), "cause"))
+        elif read_if_committed(spark, f"{out}/{name}.parquet") is None:
+            write_table(rows, f"{out}/{name}.parquet")
+    return reduce(DataFrame.unionByName, removed)
+
+
 def integrity_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Audit the stored tables: writes every violating row to ``audit`` (table,
     check, column, the row's key and offending value) and returns the number

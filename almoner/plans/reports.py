@@ -304,3 +304,24 @@ def volunteer_no_shows(spark: SparkSession, folder: str, tables: Tables | None =
 def donor_gift_cohorts(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Donors by the year of their first gift, with how many give in each later year."""
     return donors.donor_gift_cohorts(_bundle(spark, folder, tables))
+
+def project_cash_shortfalls(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Projects that had at some time spent more than they had received."""
+    return finance.project_cash_shortfalls(_bundle(spark, folder, tables))
+
+def ngo_annual_statement(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Money, events and volunteers of every NGO by year."""
+    return organisations.ngo_annual_statement(_bundle(spark, folder, tables))
+
+def donor_year_statements(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Every donor's gifts by year, as statements to send."""
+    return donors.donor_year_statements(_bundle(spark, folder, tables))
+
+def event_staffing_gap(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Events with fewer volunteers than planned."""
+    return volunteers.event_staffing_gap(_bundle(spark, folder, tables))
+
+def requested_volunteer_history(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """History and level of everyone who asks to join an event."""
+    t = _bundle(spark, folder, tables)
+    return volunteers.requested_history(t, t.signup_requests.select("volunteer_id"))

@@ -62,10 +62,31 @@ FUNCTIONS = {
                WHERE v.volunteer_id = vid""",
 }
 
+# Listings as table functions: ``SELECT * FROM get_event_roster(7)``, or joined LATERAL to a table of ids.
+TABLE_FUNCTIONS = {
+    "get_event_roster": """
+        (eid BIGINT)
+        RETURNS TABLE (event_id BIGINT, ev_id BIGINT, volunteer_id BIGINT, full_name STRING, skills STRING,
+                       participation_status STRING, hours_volunteered DECIMAL(6,2))
+        RETURN SELECT ev.event_id, ev.ev_id, ev.volunteer_id, concat_ws(' ', v.first_name, v.last_name), v.skills,
+                      ev.participation_status, ev.hours_volunteered
+               FROM event_volunteers ev JOIN volunteer v ON v.volunteer_id = ev.volunteer_id
+               WHERE ev.event_id = eid""",
+    # An NGO without staff, or an id that no NGO has, gets one row of zeros.
+    "get_staff_payroll": """
+        (nid BIGINT)
+        RETURNS TABLE (ngo_id BIGINT, staff_id BIGINT, staff_name STRING, role STRING, salary DECIMAL(12,2),
+                       total_staff BIGINT, total_payroll DECIMAL(22,2), avg_salary DECIMAL(22,2))
+        RETURN SELECT k.id, s.staff_id, CASE WHEN s.staff_id IS NOT NULL THEN concat_ws(' ', s.first_name, s.last_name) END, s.role, s.salary,
+                      coalesce(p.n, 0), coalesce(p.total, 0), round(p.total / p.n, 2)
+               FROM (SELECT nid AS id) k LEFT JOIN staff s ON s.ngo_id = k.id
+               LEFT JOIN (SELECT ngo_id, count(*) AS n, sum(coalesce(salary, 0)) AS total FROM staff GROUP BY ngo_id) p ON p.ngo_id = k.id""",
+}
+
 
 def register(spark: SparkSession, t: Tables, tables: tuple[str, ...] = TABLE_NAMES[:10]) -> None:
     """Register ``tables`` of the bundle as temporary views and the metric functions."""
     for name in tables:
         t[name].createOrReplaceTempView(name)
-    for name, body in FUNCTIONS.items():
+    for name, body in {**FUNCTIONS, **TABLE_FUNCTIONS}.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")

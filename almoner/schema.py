@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 _SIMPLE_TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(),
-    "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
 }
 
 
@@ -168,3 +168,6 @@ SIGNUP_REQUESTS_SCHEMA = struct(
     "seq bigint, received_at timestamp_ntz, event_id bigint, volunteer_id bigint, "
     "hours_volunteered decimal(6,2), hours_given boolean"
 )
+
+# How many volunteers the planners want at an event.
+EVENT_PLANS_SCHEMA = struct("event_id bigint, planned_volunteers bigint")

@@ -12,16 +12,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.schema import DONATION_INTAKE_SCHEMA, SIGNUP_REQUESTS_SCHEMA, SPECS
+from almoner.schema import DONATION_INTAKE_SCHEMA, EVENT_PLANS_SCHEMA, SIGNUP_REQUESTS_SCHEMA, SPECS
 
 TABLE_NAMES = (
     "ngo", "staff", "volunteer", "donor", "projects", "donation", "ngo_events",
-    "event_tasks", "event_volunteers", "expenses", "donation_intake", "signup_requests",
+    "event_tasks", "event_volunteers", "expenses", "donation_intake", "signup_requests", "event_plans",
 )
 
 DECLARED = {name: spec.struct() for name, spec in SPECS.items()}
 DECLARED["donation_intake"] = DONATION_INTAKE_SCHEMA
 DECLARED["signup_requests"] = SIGNUP_REQUESTS_SCHEMA
+DECLARED["event_plans"] = EVENT_PLANS_SCHEMA
 
 
 class Tables:

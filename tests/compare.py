@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("ngo", "staff", "volunteer", "donor", "projects", "donation", "ngo_events", "event_tasks",
-          "event_volunteers", "expenses", "donation_intake", "signup_requests")
+          "event_volunteers", "expenses", "donation_intake", "signup_requests", "event_plans")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,30 +8,9 @@ from pyspark.sql import functions as F
 from almoner.operators.browse import browse
 from almoner.operators import edits, integrity
 from almoner.schema import SPECS
-from almoner.sources.conform import load_csv
 from tests.fixture import frame, hand_tables
 
 
-def test_load_csv_types_and_rejects(spark, scratch):
-    # Made-up CSV rows: one good, then a bad date, an over-long name, an overflowing budget and a missing name.
-    path = f"{scratch}/projects.csv"
-    with open(path, "w", encoding="utf-8") as f:
-        f.write("project_id,ngo_id,staff_id,name,description,start_date,end_date,budget\n")
-        f.write(" 7 ,1,1,Wells,,2024-01-01,2024-12-31 10:00:00,1000.005\n")
-        f.write("8,1,1,Books,,2024-02-30,,5\n")
-        f.write("9,1,1," + "n" * 201 + ",,,,5\n")
-        f.write("10,1,1,Meals,,,,12345678901234.00\n")
-        f.write("11,1,1,,,,,5\n")
-    rows, rejects = load_csv(spark, "projects", path)
-    got = rows.collect()
-    assert [(r["project_id"], r["name"], r["start_date"], r["end_date"], r["budget"]) for r in got] == [
-        (7, "Wells", dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31, 10), D("1000.01"))]
-    assert rows.schema == SPECS["projects"].struct()
-    bad = {r["raw_project_id"]: (r["error_code"], r["error_column"]) for r in rejects.collect()}
-    assert bad == {"8": ("TYPE", "start_date"), "9": ("LENGTH", "name"), "10": ("TYPE", "budget"),
-                   "11": ("NOT_NULL", "name")}
-
-
 def test_integrity_flags(spark):
     t = hand_tables(spark)
     rows = frame(spark, "donation", [

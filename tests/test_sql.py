@@ -28,3 +28,14 @@ def test_sql_functions_equal_metrics(spark):
         metric(organisations.ngo_volunteer_count(t, ids), "ngo_id", "volunteer_count"),
     ]
     assert got == {i: tuple(c[i] for c in want_cols) for i in ids}
+
+
+def test_table_functions_list_what_the_metrics_list(spark):
+    t = hand_tables(spark)
+    sql.register(spark, t)
+    for call, metric, ids in (("get_event_roster", volunteers.event_roster, [1, 2, 99]), ("get_staff_payroll", organisations.staff_payroll, [1, 2])):
+        want = sorted(map(str, metric(t, ids).collect()))
+        assert sorted(str(r) for i in ids for r in spark.sql(f"SELECT * FROM {call}({i})").collect()) == want
+        listed = ", ".join(f"({i})" for i in ids)
+        assert sorted(map(str, spark.sql(f"SELECT f.* FROM VALUES {listed} AS ids(id), LATERAL {call}(ids.id) f").collect())) == want
+    assert [tuple(r) for r in spark.sql("SELECT * FROM get_staff_payroll(99)").collect()] == [(99, None, None, None, None, 0, 0, None)]
