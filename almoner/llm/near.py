@@ -37,9 +37,11 @@ BROADCAST_ROWS = 2_000_000
 TILE = 4_000_000
 """Most shingles that one tree holds (some 50 MB). Larger families are split into ranges of
 set sizes, and ranges that are still larger are joined tile by tile."""
-RANGE = 4_000_000
+RANGE = 2_000_000
 """About how many shingles a task compares at a time when it looks for shared ones."""
 
+MOST_TASKS = 10_000
+
 _SETS = "doc_id bigint, text_hash bigint, node bigint, n_shingles bigint, shingles binary"
 
 
@@ -86,7 +88,9 @@ def _deal(sets: DataFrame, ranges: int) -> DataFrame:
     if "most" not in sets.columns:
         sets = sets.withColumn("most", F.lit(0))
     rows = sets.select("node", "shingles", F.col("most").cast("int")).mapInArrow(dealt, "range int, keys binary, nodes binary, counts binary, limits binary")
-    return rows.repartition("range").sortWithinPartitions("range")
+    # About one range for each task; beyond MOST_TASKS, ranges come in small rows and pass one after another.
+    tasks = max(min(ranges, MOST_TASKS), int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, "range").sortWithinPartitions("range")
 
 
 def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
