@@ -49,7 +49,7 @@ def shingle_sets(docs: DataFrame, words: int, key: str = "doc_id", text: str = "
     """``doc_id, text_hash, node, n_shingles, shingles``. ``node`` is a 63-bit hash of the set, so copies
     are one node from the start; those that follow another nearby leave out the shingles."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", 32_000_000):
+        for batch in by_size(batches, "text", 8_000_000):
             rows, seen = [], set()
             for doc, text_hash, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_hash", "text"))):
                 stored = to_bytes(shingle_set(own, words))
@@ -67,7 +67,7 @@ def _deal(sets: DataFrame, ranges: int) -> DataFrame:
     """All shingles of the same range of hashes in one place, sorted by range: the ``keys`` (32
     bits of each hash), and the ``nodes`` they come from, with ``counts`` and ``limits``."""
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "shingles", 8_000_000):
+        for batch in by_size(batches, "shingles", 3_000_000):
             flat = from_bytes(b"".join(batch["shingles"].to_pylist()))
             row = np.repeat(np.arange(batch.num_rows), pc.binary_length(batch["shingles"]).to_numpy() // 6)
             part = ((flat >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int32)
@@ -102,7 +102,13 @@ def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         new = np.zeros(len(nodes), dtype=bool)
         new[np.unique(nodes, return_index=True)[1]] = True
         keys, counts = keys[np.repeat(new, counts)], counts[new]
-        _, number, sets = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        sets = np.diff(np.append(starts, len(keys)))
+        number = np.empty(len(keys), np.int32)
+        number[order] = np.repeat(np.arange(len(sets), dtype=np.int32), sets)
+        del keys, order, starts
         return np.repeat(nodes[new], counts), np.repeat(limits[new], counts), number, np.ceil(np.log2(sets)).astype(np.int32)
 
     current, rows = None, []

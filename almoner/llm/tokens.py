@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_BYTES = 250_000_000
+CACHED_BYTES = 150_000_000
 """Most memory for the pieces that an encoder remembers; it forgets all of them beyond that."""
 LONGEST_CACHED = 64
 """Longer pieces hardly repeat and are never remembered: texts without spaces are one piece."""
