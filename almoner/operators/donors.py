@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.exprs import div_round, donor_category, donor_tier, pct, shape
 from almoner.operators import ordered, rollups
+from almoner.operators.components import connected_components
 from almoner.sources.tables import Tables
 
 
@@ -229,3 +230,55 @@ def donor_year_statements(t: Tables) -> DataFrame:
     gift = F.transform("_gifts", lambda g: F.struct(*[g[c].alias(c) for c in ("donation_id", "donation_date", "project_name", "amount")]))
     return t.donor.select("donor_id", "name", "email", "address").join(listed, "donor_id").select(
         "donor_id", "year", "name", "email", "address", "gift_count", "total_amount", gift.alias("gifts"))
+
+
+def forecast_monthly_gifts(t: Tables, tested_year: int) -> DataFrame:
+    """Gifts and money expected in every month of ``tested_year`` and the year after, with the
+    gifts that came in ``tested_year``.
+
+    A year's forecast only learns from gifts dated before that year. Its number of gifts is the
+    average of the earlier years, each weighing half as much as the next one, so it follows
+    the latest level. The months share it as they did over all earlier years. Money is the
+    number of gifts times the average earlier gift. Gifts are counted by month first; what
+    follows handles one row a month.
+    """
+    dated = t.donation.where(F.col("donation_date").isNotNull())
+    monthly = dated.groupBy(F.year("donation_date").alias("y"), F.month("donation_date").alias("m")).agg(
+        F.count(F.lit(1)).alias("gifts"), F.sum("amount").alias("money"), F.count("amount").alias("amounts"))
+    target = F.explode(F.array(F.lit(tested_year), F.lit(tested_year + 1)))
+    earlier = monthly.select("*", target.alias("year")).where(F.col("y") < F.col("year"))
+
+    # Halves and whole numbers: these sums are exact, so the order of the rows never shows.
+    weight = F.pow(F.lit(0.5), F.col("year") - 1 - F.col("y"))
+    years = earlier.groupBy("year").agg(
+        F.sum(weight * F.col("gifts")).alias("weighted"), F.min("y").alias("first"), F.sum("gifts").alias("all_gifts"),
+        (F.sum("money").cast("double") / F.nullif(F.sum("amounts"), F.lit(0))).alias("average"))
+    level = F.col("weighted") / (2 - F.pow(F.lit(2.0), F.col("first") - F.col("year") + 1))
+    shares = earlier.groupBy("year", F.col("m").alias("month_number")).agg(F.sum("gifts").alias("month_gifts"))
+    actual = monthly.where(F.col("y") == tested_year).select(F.col("y").alias("year"), F.col("m").alias("month_number"), F.col("gifts").alias("came"))
+
+    place = F.col("id")
+    months = t.spark.range(24).select((F.lit(tested_year) + F.floor(place / 12)).cast("int").alias("year"), (place % 12 + 1).cast("int").alias("month_number"))
+    expected = F.coalesce(level * F.col("month_gifts") / F.col("all_gifts"), F.lit(0.0))
+    out = (months.join(years, "year", "left").join(shares, ["year", "month_number"], "left").join(actual, ["year", "month_number"], "left")
+           .select(F.format_string("%04d-%02d", "year", "month_number").alias("month"), expected.alias("expected_gifts"),
+                   (expected * F.col("average")).alias("expected_amount"),
+                   F.when(F.col("year") == tested_year, F.coalesce("came", F.lit(0))).alias("actual_gifts")))
+    return shape(out, "month string, expected_gifts double, expected_amount double, actual_gifts bigint").orderBy("month")
+
+
+def same_donors(records: DataFrame) -> DataFrame:
+    """``donor_id, kept_donor_id`` for every donor record: records with the same email in any case,
+    or the same phone, are one donor, over any number of steps. The smallest id is kept.
+
+    Every record is linked to the smallest id with its email and with its phone, not to all
+    others, so a contact that very many records share gives one link for each.
+    """
+    contacts = records.select("donor_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.lower("email").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")))).alias("c")).select("donor_id", "c.*").where(F.col("value").isNotNull())
+    first = contacts.groupBy("kind", "value").agg(F.min("donor_id").alias("first"))
+    links = contacts.join(first, ["kind", "value"]).select(F.col("donor_id").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(links).select(F.col("node").alias("donor_id"), F.col("component").alias("kept_donor_id"))
+    return (records.select("donor_id").distinct().join(groups, "donor_id", "left")
+            .select("donor_id", F.coalesce("kept_donor_id", "donor_id").alias("kept_donor_id")))

@@ -16,6 +16,7 @@ from almoner.functions.exprs import (balance_status, div_round, full_name, pct,
 from almoner.operators.browse import browse
 from almoner.operators import rollups
 from almoner.operators.keys import IdSet, requested
+from almoner.operators.ordered import running
 from almoner.sources.tables import Tables
 
 HEALTH_COLUMNS = (
@@ -245,3 +246,35 @@ def project_cash_shortfalls(t: Tables) -> DataFrame:
         F.col("lowest.day").alias("lowest_date"), "final_balance")
     return shape(out, "project_id bigint, name string, first_short_date date, lowest_balance decimal(26,2), "
                       "lowest_date date, final_balance decimal(26,2)")
+
+
+def trace_gifts_to_expenses(t: Tables) -> DataFrame:
+    """Which expenses of its project each gift paid for: one row per gift and expense with money in common.
+
+    Both sides are laid end to end in order of date, then id: the n-th cent given pays the
+    n-th cent spent. Rows without a date and amounts of 0 or less count nowhere. Every place
+    where a gift or an expense ends closes one stretch of money, which belongs to the next
+    gift and the next expense to end. So there are at most as many stretches as rows, and no
+    gift is ever compared with all expenses, however large its project.
+    """
+    def paid(rows: DataFrame, side: str, date: str, key: str, donor: Column, category: Column) -> DataFrame:
+        return rows.where(F.col(date).isNotNull() & (F.col("amount") > 0)).select(
+            "project_id", F.lit(side).alias("side"), F.col(date).alias("at"), F.col(key).alias("id"),
+            donor.cast("bigint").alias("donor_id"), category.cast("string").alias("category"), F.col("amount").cast("decimal(25,2)").alias("amount"))
+
+    money = (paid(t.donation, "gift", "donation_date", "donation_id", F.col("donor_id"), F.lit(None))
+             .unionByName(paid(t.expenses, "cost", "expense_date", "expense_id", F.lit(None), F.col("category"))))
+    laid = running(money, "amount", [F.col("at"), F.col("id"), F.col("amount")], "upto", partition_by=["project_id", "side"])
+
+    # Going down from the last cent, the next to end is the one with the largest negated end so far.
+    item = F.struct((-F.col("upto")).alias("below"), "id", "donor_id", "category", "amount")
+    ends = laid.groupBy("project_id", "upto").agg(F.max(F.when(F.col("side") == "gift", item)).alias("gift"),
+                                                  F.max(F.when(F.col("side") == "cost", item)).alias("cost"))
+    for side in ("gift", "cost"):
+        ends = running(ends, side, [F.col("upto").desc()], f"next_{side}", partition_by=["project_id"], how="max")
+    gift, cost = F.col("next_gift"), F.col("next_cost")
+    first = F.greatest(-gift["below"] - gift["amount"], -cost["below"] - cost["amount"])
+    out = ends.where(gift.isNotNull() & cost.isNotNull()).select(
+        "project_id", gift["id"].alias("donation_id"), cost["id"].alias("expense_id"), gift["donor_id"].alias("donor_id"),
+        cost["category"].alias("category"), (F.col("upto") - first).alias("amount_used"))
+    return shape(out, "project_id bigint, donation_id bigint, expense_id bigint, donor_id bigint, category string, amount_used decimal(15,2)")

@@ -305,3 +305,39 @@ def event_staffing_gap(t: Tables) -> DataFrame:
            .withColumn("shortfall", F.col("planned_volunteers") - F.col("present_volunteers")).where(F.col("shortfall") > 0))
     return shape(out, "event_id bigint, event_name string, event_date timestamp_ntz, planned_volunteers bigint, "
                       "present_volunteers bigint, shortfall bigint")
+
+
+# Places listed in one row before they become rows of their own.
+_PLACES = 10_000
+
+
+def event_invitations(t: Tables, as_of: str) -> DataFrame:
+    """Whom to invite to events from ``as_of`` on that lack volunteers: those most often PRESENT at
+    earlier events of the same project, until the open places are filled.
+
+    A project's candidates are ranked once for all of its events. An event with ``p`` planned
+    and ``s`` signed-up volunteers invites ``p - s`` of them and passes over ``s`` at most, so
+    the first ``p`` candidates are enough: they are looked up by rank, and the work grows with
+    the planned places rather than with events times candidates.
+    """
+    day = F.lit(as_of).cast("timestamp_ntz")
+    events = t.ngo_events.select("event_id", "project_id", "event_date")
+    came = (t.event_volunteers.where(F.col("participation_status") == "PRESENT").select("event_id", "volunteer_id").distinct()
+            .join(events.where(F.col("event_date") < day).select("event_id", "project_id"), "event_id")
+            .groupBy("project_id", "volunteer_id").agg(F.countDistinct("event_id").alias("earlier_events"))
+            .join(t.volunteer.select("volunteer_id", "email"), "volunteer_id").withColumn("_one", F.lit(1).cast("bigint")))
+    ranked = ordered.running(came, "_one", [F.col("earlier_events").desc(), F.col("volunteer_id")], "_place", partition_by=["project_id"]).drop("_one")
+
+    coming = events.where(F.col("event_date") >= day).join(t.event_plans.where(F.col("planned_volunteers") > 0), "event_id")
+    signed = t.event_volunteers.join(coming.select("event_id"), "event_id", "left_semi").select("event_id", "volunteer_id").distinct()
+    taken = signed.groupBy("event_id").agg(F.count("volunteer_id").alias("_taken"))
+    known = came.groupBy("project_id").agg(F.count(F.lit(1)).alias("_known"))
+    short = (coming.join(taken, "event_id", "left").join(known, "project_id")
+             .withColumn("_open", F.col("planned_volunteers") - F.coalesce("_taken", F.lit(0))).where(F.col("_open") > 0)
+             .withColumn("_last", F.least("planned_volunteers", "_known")))
+    places = (short.select("event_id", "project_id", "_open", "_last", F.explode(F.sequence(F.lit(1).cast("bigint"), "_last", F.lit(_PLACES).cast("bigint"))).alias("_from"))
+              .select("event_id", "project_id", "_open", F.explode(F.sequence("_from", F.least("_last", F.col("_from") + _PLACES - 1))).alias("_place")))
+    free = places.join(ranked, ["project_id", "_place"]).join(signed, ["event_id", "volunteer_id"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("event_id").orderBy("_place"))
+    out = free.withColumn("position", position).where(F.col("position") <= F.col("_open"))
+    return shape(out, "event_id bigint, position int, volunteer_id bigint, email string, earlier_events bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.exprs import shape
-from almoner.operators import edits, integrity, rollups, rules
+from almoner.operators import donors, edits, integrity, packages, rollups, rules
 from almoner.plans import reports
 from almoner.plans.workspace import new_run_dir, read_if_committed, write_table
 from almoner.schema import SIGNUPS, SPECS, STORED_TABLES
@@ -214,6 +214,51 @@ def build_consistent_copy(spark: SparkSession, folder: str, out_dir: str | None
     return reduce(DataFrame.unionByName, removed)
 
 
+def merge_duplicate_donors(spark: SparkSession, folder: str, records: DataFrame | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Merge donor records that share an email or a phone: writes the ``donor`` table with the kept
+    records, the ``donation`` table with each merged id replaced by the kept one, and the removed
+    records in full to ``archive``. ``records`` stand in for the stored donor table if given.
+    Returns ``donor_id, kept_donor_id, gifts`` of every record, with the gifts to all records merged with it."""
+    out = _out(spark, out_dir, "merge_duplicate_donors")
+    done = _committed(spark, out, "merged", "donor", "archive", "donation")
+    if done is None:
+        t = read_tables(spark, folder)
+        records = t.donor if records is None else records
+        merged = write_table(donors.same_donors(records), f"{out}/merged")
+        removed = merged.where(F.col("donor_id") != F.col("kept_donor_id"))
+        write_table(records.join(removed, "donor_id", "left_anti").select(*records.columns), f"{out}/donor")
+        write_table(records.join(removed, "donor_id", "left_semi").select(*records.columns), f"{out}/archive")
+        moved = t.donation.join(removed, "donor_id", "left").withColumn("donor_id", F.coalesce("kept_donor_id", "donor_id"))
+        write_table(moved.select(*t.donation.columns), f"{out}/donation")
+        done = _committed(spark, out, "merged", "donor", "archive", "donation")
+    merged, donation = done[0], done[3]
+    gifts = donation.groupBy(F.col("donor_id").alias("kept_donor_id")).agg(F.count(F.lit(1)).alias("gifts"))
+    return shape(merged.join(gifts, "kept_donor_id", "left").withColumn("gifts", F.coalesce("gifts", F.lit(0))),
+                 "donor_id bigint, kept_donor_id bigint, gifts bigint")
+
+
+def export_ngo_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Give every NGO a copy of all that concerns it: writes each table to ``<table>/package_ngo_id=<id>``,
+    so an NGO's folders can be handed over or read alone. Returns the manifest: ``ngo_id, table_name,
+    row_count``, counted from what was written, with 0 where an NGO has no such rows."""
+    out = _out(spark, out_dir, "export_ngo_data")
+    t = read_tables(spark, folder)
+    counts = []
+    for name, rows in packages.ngo_packages(t).items():
+        if not _committed(spark, out, name):
+            # Ranges keep an NGO's rows in few files and spread a large NGO over several tasks.
+            ranged = rows.repartitionByRange(packages.PACKAGE, SPECS[name].key)
+            ranged.write.mode("overwrite").partitionBy(packages.PACKAGE).parquet(f"{out}/{name}")
+        schema = f"{packages.PACKAGE} bigint"
+        counts.append(spark.read.schema(schema).parquet(f"{out}/{name}").groupBy(F.col(packages.PACKAGE).alias("ngo_id"))
+                      .agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
+    names = F.explode(F.array(*[F.lit(spec.name) for spec in STORED_TABLES])).alias("table_name")
+    listed = t.ngo.where(F.col("ngo_id").isNotNull()).select("ngo_id").distinct().select("ngo_id", names)
+    manifest = listed.join(reduce(DataFrame.unionByName, counts), ["ngo_id", "table_name"], "left")
+    return shape(manifest.withColumn("row_count", F.coalesce("row_count", F.lit(0))), "ngo_id bigint, table_name string, row_count bigint")
+
+
 def integrity_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Audit the stored tables: writes every violating row to ``audit`` (table,
     check, column, the row's key and offending value) and returns the number

@@ -16,6 +16,8 @@ from almoner.sources.tables import Tables, read_tables
 
 # Reference day for ages in years.
 AS_OF_DAY = "2025-12-31"
+# The year whose events are still to be staffed and whose gifts test the forecast.
+PLANNED_YEAR = 2025
 
 
 def _bundle(spark: SparkSession, folder: str, tables: Tables | None) -> Tables:
@@ -325,3 +327,15 @@ def requested_volunteer_history(spark: SparkSession, folder: str, tables: Tables
     """History and level of everyone who asks to join an event."""
     t = _bundle(spark, folder, tables)
     return volunteers.requested_history(t, t.signup_requests.select("volunteer_id"))
+
+def trace_gifts_to_expenses(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Which expenses each gift paid for, to report back to donors."""
+    return finance.trace_gifts_to_expenses(_bundle(spark, folder, tables))
+
+def event_invitations(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Whom to invite to coming events that lack volunteers."""
+    return volunteers.event_invitations(_bundle(spark, folder, tables), as_of=f"{PLANNED_YEAR}-01-01")
+
+def forecast_monthly_gifts(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Gifts and money expected by month, with a test on the past year."""
+    return donors.forecast_monthly_gifts(_bundle(spark, folder, tables), tested_year=PLANNED_YEAR)
