@@ -147,10 +147,13 @@ def insert_expenses(spark: SparkSession, folder: str, batch: DataFrame, stored:
     out = _out(spark, out_dir, "insert_expenses")
     done = _committed(spark, out, "outcomes", "expenses")
     if done is None:
-        outcomes, new_table = edits.insert_expenses(read_tables(spark, folder), batch, stored)
-        outcomes = write_table(outcomes, f"{out}/outcomes")
+        # Checked once; the quarantine and the new table are read from what was written.
+        checked, _ = edits.insert_expenses(read_tables(spark, folder), batch, stored)
+        outcomes = write_table(checked, f"{out}/outcomes")
         write_table(outcomes.where(F.col("error_code").isNotNull()), f"{out}/quarantine")
-        write_table(new_table, f"{out}/expenses")
+        columns = SPECS["expenses"].column_names
+        accepted = outcomes.where(F.col("error_code").isNull())
+        write_table(stored.select(*columns).unionByName(accepted.select(*columns)), f"{out}/expenses")
         done = _committed(spark, out, "outcomes", "expenses")
     return done[0]
 

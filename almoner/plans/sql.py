@@ -23,13 +23,17 @@ FUNCTIONS = {
     "get_volunteer_hours": """
         (vid BIGINT) RETURNS DECIMAL(16,2)
         RETURN SELECT coalesce(sum(ev.hours_volunteered), 0) FROM event_volunteers ev WHERE ev.volunteer_id = vid""",
+    # Whole hundredths and an exact remainder, so that the rounding is right for totals of any size.
     "get_budget_utilization": """
         (pid BIGINT) RETURNS DECIMAL(38,2)
         RETURN coalesce((
-            SELECT round(CAST(100 * coalesce(sum(e.amount), 0) AS DECIMAL(22,2))
-                         / CAST(nullif(max(p.budget), 0) AS DECIMAL(20,2)), 2)
-            FROM projects p LEFT JOIN expenses e ON e.project_id = p.project_id
-            WHERE p.project_id = pid), 0)""",
+            SELECT max(CAST(m.unit * (CAST((m.part - m.part % m.whole) / m.whole AS DECIMAL(32,0))
+                                      + CASE WHEN 2 * (m.part % m.whole) >= m.whole THEN 1 ELSE 0 END) AS DECIMAL(38,2)))
+            FROM (SELECT p.project_id, abs(nullif(p.budget, 0)) AS whole, abs(coalesce(x.spent, 0)) * 10000 AS part,
+                         CASE WHEN (x.spent < 0) <> (p.budget < 0) THEN -0.01 ELSE 0.01 END AS unit
+                  FROM projects p LEFT JOIN (SELECT project_id, sum(amount) AS spent FROM expenses GROUP BY project_id) x
+                    ON x.project_id = p.project_id) m
+            WHERE m.project_id = pid), 0)""",
     "get_project_balance": """
         (pid BIGINT) RETURNS DECIMAL(26,2)
         RETURN SELECT max(coalesce(d.donated, 0) - coalesce(x.spent, 0))

@@ -1,8 +1,10 @@
 """The SQL functions return what the keyed metrics return, unknown ids included."""
 
+from decimal import Decimal as D
+
 from almoner.operators import finance, organisations, volunteers
 from almoner.plans import sql
-from tests.fixture import hand_tables
+from tests.fixture import frame, hand_tables
 
 
 def test_sql_functions_equal_metrics(spark):
@@ -39,3 +41,15 @@ def test_table_functions_list_what_the_metrics_list(spark):
         listed = ", ".join(f"({i})" for i in ids)
         assert sorted(map(str, spark.sql(f"SELECT f.* FROM VALUES {listed} AS ids(id), LATERAL {call}(ids.id) f").collect())) == want
     assert [tuple(r) for r in spark.sql("SELECT * FROM get_staff_payroll(99)").collect()] == [(99, None, None, None, None, 0, 0, None)]
+
+
+def test_budget_use_is_exact_for_large_totals(spark):
+    t = hand_tables(spark)
+    projects = [dict(project_id=i, ngo_id=1, staff_id=1, name="p", budget=D(b)) for i, b in enumerate(["0.03", "0.07", "-3", "9999999999999.99", "800"])]
+    spent = [(0, "9999999999999.99"), (0, "9999999999999.98"), (1, "9999999999999.99"), (2, "20"), (3, "0.01"), (4, "0.04"), (4, "-0.08")]
+    expenses = [dict(expense_id=i, project_id=p, staff_id=1, amount=D(a)) for i, (p, a) in enumerate(spent)]
+    t = t.replace(projects=frame(spark, "projects", projects), expenses=frame(spark, "expenses", expenses))
+    sql.register(spark, t)
+    got = {tuple(r) for r in spark.sql("SELECT project_id, get_budget_utilization(project_id) FROM projects").collect()}
+    assert got == {tuple(r) for r in finance.budget_utilization(t).collect()}
+    assert (0, D("66666666666666566.67")) in got and (4, D("-0.01")) in got
