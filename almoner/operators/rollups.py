@@ -128,9 +128,8 @@ def event_ngo(t: Tables) -> DataFrame:
             .select("event_id", "ngo_id"))
 
 
-@_shared
-def ngo_volunteers(t: Tables) -> DataFrame:
-    """Distinct (ngo_id, volunteer_id) over sign-ups to events of the NGO's projects.
+def signups_at(t: Tables, events: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the sign-ups to ``events`` (one row for each event_id), with the events' own.
 
     Sign-ups are first reduced to distinct (event, volunteer) pairs, so the
     mass event's many rows are collapsed before the join to the event's NGO.

@@ -9,6 +9,7 @@ from almoner.functions.exprs import dec, engagement_score, full_name, pct, shape
 from almoner.operators.browse import browse
 from almoner.operators import ordered, rollups
 from almoner.operators.keys import IdSet, requested
+from almoner.operators.spread import deal, task_count
 from almoner.sources.tables import Tables
 
 def _zero_hours():
@@ -322,16 +323,19 @@ def event_invitations(t: Tables, as_of: str) -> DataFrame:
     """
     day = F.lit(as_of).cast("timestamp_ntz")
     events = t.ngo_events.select("event_id", "project_id", "event_date")
-    came = (t.event_volunteers.where(F.col("participation_status") == "PRESENT").select("event_id", "volunteer_id").distinct()
-            .join(events.where(F.col("event_date") < day).select("event_id", "project_id"), "event_id")
-            .groupBy("project_id", "volunteer_id").agg(F.countDistinct("event_id").alias("earlier_events"))
+    signups = t.event_volunteers.count()
+    present = (rollups.signups_at(t, events.where(F.col("event_date") < day).select("event_id", "project_id"), "volunteer_id", "participation_status")
+               .where(F.col("participation_status") == "PRESENT").select("project_id", "volunteer_id", "event_id"))
+    came = (deal(present, "volunteer_id", signups).distinct()
+            .groupBy("project_id", "volunteer_id").agg(F.count(F.lit(1)).alias("earlier_events"))
             .join(t.volunteer.select("volunteer_id", "email"), "volunteer_id").withColumn("_one", F.lit(1).cast("bigint")))
-    ranked = ordered.running(came, "_one", [F.col("earlier_events").desc(), F.col("volunteer_id")], "_place", partition_by=["project_id"]).drop("_one")
+    ranked = ordered.running(came, "_one", [F.col("earlier_events").desc(), F.col("volunteer_id")], "_place", partition_by=["project_id"],
+                             buckets=task_count(signups)).drop("_one")
 
     coming = events.where(F.col("event_date") >= day).join(t.event_plans.where(F.col("planned_volunteers") > 0), "event_id")
-    signed = t.event_volunteers.join(coming.select("event_id"), "event_id", "left_semi").select("event_id", "volunteer_id").distinct()
+    signed = deal(rollups.signups_at(t, coming.select("event_id"), "volunteer_id"), "volunteer_id", signups).distinct()
     taken = signed.groupBy("event_id").agg(F.count("volunteer_id").alias("_taken"))
-    known = came.groupBy("project_id").agg(F.count(F.lit(1)).alias("_known"))
+    known = ranked.groupBy("project_id").agg(F.count(F.lit(1)).alias("_known"))
     short = (coming.join(taken, "event_id", "left").join(known, "project_id")
              .withColumn("_open", F.col("planned_volunteers") - F.coalesce("_taken", F.lit(0))).where(F.col("_open") > 0)
              .withColumn("_last", F.least("planned_volunteers", "_known")))
