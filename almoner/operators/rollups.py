@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.spread import deal
 from almoner.sources.tables import Tables
 
 SHARED: dict[str, Callable[[Tables], DataFrame]] = {}
@@ -134,8 +135,14 @@ def signups_at(t: Tables, events: DataFrame, *columns: str) -> DataFrame:
     Sign-ups are first reduced to distinct (event, volunteer) pairs, so the
     mass event's many rows are collapsed before the join to the event's NGO.
     """
-    pairs = t.event_volunteers.select("event_id", "volunteer_id").distinct()
-    return pairs.join(event_ngo(t), "event_id").select("ngo_id", "volunteer_id").distinct()
+    return t.event_volunteers.select("event_id", *columns).join(events.hint("shuffle_hash"), "event_id")
+
+
+@_shared
+def ngo_volunteers(t: Tables) -> DataFrame:
+    """Distinct (ngo_id, volunteer_id) over sign-ups to events of the NGO's projects."""
+    reached = signups_at(t, event_ngo(t), "volunteer_id").select("ngo_id", "volunteer_id")
+    return deal(reached, "volunteer_id", t.event_volunteers.count()).distinct()
 
 
 def ngo_raised(t: Tables) -> DataFrame:
