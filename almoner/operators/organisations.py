@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from almoner.functions.exprs import div_round, full_name, shape
 from almoner.operators import ordered, rollups
 from almoner.operators.keys import IdSet, requested
+from almoner.operators.spread import deal
 from almoner.sources.tables import Tables
 
 def _zero_money():
@@ -230,9 +231,10 @@ def ngo_annual_statement(t: Tables) -> DataFrame:
     events = (t.ngo_events.where(F.col("event_date").isNotNull()).select("event_id", "project_id", F.year("event_date").alias("year"))
               .join(projects, "project_id").select("event_id", "ngo_id", "year"))
     held = events.groupBy("ngo_id", "year").agg(F.count(F.lit(1)).alias("events_held"))
-    # A volunteer's sign-ups become one row per event, then per NGO and year, before they are counted.
-    people = (t.event_volunteers.groupBy("event_id", "volunteer_id").agg(F.sum("hours_volunteered").alias("hours"))
-              .join(events, "event_id").groupBy("ngo_id", "year", "volunteer_id").agg(F.sum("hours").alias("hours"))
+    # A volunteer's sign-ups become one row per NGO and year before they are counted.
+    signups = rollups.signups_at(t, events, "volunteer_id", "hours_volunteered").drop("event_id")
+    people = (deal(signups, "volunteer_id", t.event_volunteers.count())
+              .groupBy("ngo_id", "year", "volunteer_id").agg(F.sum("hours_volunteered").alias("hours"))
               .groupBy("ngo_id", "year").agg(F.count("volunteer_id").alias("volunteers"), F.sum("hours").alias("hours")))
     keys = ["ngo_id", "year"]
     facts = (money(t.donation, "donation_date", "raised").join(money(t.expenses, "expense_date", "spent"), keys, "full")
