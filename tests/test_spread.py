@@ -10,6 +10,7 @@ from almoner.plans import reports
     "event_invitations",
     "ngo_scorecard",
     "ngo_annual_statement",
+    "ngo_summary",
 ])
 def test_tasks_follow_the_number_of_signups(spark, data_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(spread, "FEW_ROWS", 4321)
