@@ -11,6 +11,7 @@ from almoner.plans import reports
     "ngo_scorecard",
     "ngo_annual_statement",
     "ngo_summary",
+    "ngo_volunteer_count",
 ])
 def test_tasks_follow_the_number_of_signups(spark, data_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(spread, "FEW_ROWS", 4321)
