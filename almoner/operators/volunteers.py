@@ -136,12 +136,11 @@ def volunteer_cohorts(t: Tables) -> DataFrame:
 def _project_skill_volunteers(t: Tables) -> DataFrame:
     """(project_id, volunteer_id, hours) for sign-ups to existing events of
     existing projects by known volunteers, with the volunteer's skills."""
-    per_pair = t.event_volunteers.groupBy("event_id", "volunteer_id").agg(
-        F.sum("hours_volunteered").alias("hours"))
     events = t.ngo_events.select("event_id", "project_id").join(
         t.projects.select("project_id"), "project_id", "left_semi")
-    per_project = (per_pair.join(events, "event_id")
-                   .groupBy("project_id", "volunteer_id").agg(F.sum("hours").alias("hours")))
+    signups = rollups.signups_at(t, events, "volunteer_id", "hours_volunteered").drop("event_id")
+    per_project = (deal(signups, "volunteer_id", t.event_volunteers.count())
+                   .groupBy("project_id", "volunteer_id").agg(F.sum("hours_volunteered").alias("hours")))
     return per_project.join(t.volunteer.select("volunteer_id", "skills"), "volunteer_id")
 
 
