@@ -240,7 +240,8 @@ def task_completion(t: Tables) -> DataFrame:
 def duplicate_signups(t: Tables) -> DataFrame:
     """(event, volunteer) pairs stored more than once, with the sign-up to keep
     (the smallest ev_id) and the pair's total hours."""
-    out = (t.event_volunteers.groupBy("event_id", "volunteer_id")
+    signups = t.event_volunteers.select("event_id", "volunteer_id", "ev_id", "hours_volunteered")
+    out = (deal(signups, "volunteer_id", t.event_volunteers.count()).groupBy("event_id", "volunteer_id")
            .agg(F.count(F.lit(1)).alias("copies"), F.min("ev_id").alias("keep_ev_id"),
                 F.coalesce(F.sum("hours_volunteered"), _zero_hours()).alias("hours_total"))
            .where(F.col("copies") > 1))
