@@ -14,6 +14,7 @@ from almoner.plans import reports
     "ngo_volunteer_count",
     "project_skill_quartiles",
     "duplicate_signups",
+    "volunteer_engagement",
 ])
 def test_tasks_follow_the_number_of_signups(spark, data_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(spread, "FEW_ROWS", 4321)
