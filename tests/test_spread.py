@@ -15,6 +15,7 @@ from almoner.plans import reports
     "project_skill_quartiles",
     "duplicate_signups",
     "volunteer_engagement",
+    "volunteer_profile",
 ])
 def test_tasks_follow_the_number_of_signups(spark, data_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(spread, "FEW_ROWS", 4321)
