@@ -133,8 +133,8 @@ def event_ngo(t: Tables) -> DataFrame:
 def signups_at(t: Tables, events: DataFrame, *columns: str) -> DataFrame:
     """These columns of the sign-ups to ``events`` (one row for each event_id), with the events' own.
 
-    Sign-ups are first reduced to distinct (event, volunteer) pairs, so the
-    mass event's many rows are collapsed before the join to the event's NGO.
+    The events are the side that a task keeps in memory; sign-ups, of which a mass event has very
+    many, pass by unsorted.
     """
     return t.event_volunteers.select("event_id", *columns).join(events.hint("shuffle_hash"), "event_id")
 
