@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from almoner.sources.tables import Tables
 PACKAGE = "package_ngo_id"
 
 
-def ngo_packages(t: Tables) -> dict[str, DataFrame]:
+def ngo_packages(t: Tables, keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """Each of the ten tables with the package that a row belongs to; a row may be in several.
 
     An NGO's package has its projects, their donations, expenses and events, the tasks and
@@ -21,23 +22,29 @@ def ngo_packages(t: Tables) -> dict[str, DataFrame]:
     the NGO employs or that its projects or expenses name. So a reference that resolves in
     the tables also does so within the package; only the employer of staff from
     elsewhere may be missing. Rows that concern no known NGO are in no package.
+
+    ``keep`` gets each table's name and rows, and returns them as stored: tables that depend on
+    others read these from there rather than join them again.
     """
-    def under(name: str, key: str, owners: DataFrame) -> DataFrame:
-        return t[name].join(owners, key)
+    found: dict[str, DataFrame] = {}
+
+    def add(name: str, key: str, owners: DataFrame) -> None:
+        found[name] = keep(name, t[name].join(owners, key).select(*t[name].columns, PACKAGE))
 
     def members(rows: DataFrame, key: str) -> DataFrame:
         return rows.select(PACKAGE, key).distinct()
 
     ngos = t.ngo.select("ngo_id", F.col("ngo_id").alias(PACKAGE)).distinct()
-    found = {"ngo": under("ngo", "ngo_id", ngos), "projects": under("projects", "ngo_id", ngos)}
+    add("ngo", "ngo_id", ngos)
+    add("projects", "ngo_id", ngos)
     owners = members(found["projects"], "project_id")
     for name in ("donation", "expenses", "ngo_events"):
-        found[name] = under(name, "project_id", owners)
+        add(name, "project_id", owners)
     events = members(found["ngo_events"], "event_id")
     for name in ("event_tasks", "event_volunteers"):
-        found[name] = under(name, "event_id", events)
-    found["donor"] = under("donor", "donor_id", members(found["donation"], "donor_id"))
-    found["volunteer"] = under("volunteer", "volunteer_id", members(found["event_volunteers"], "volunteer_id"))
-    named = [members(rows, "staff_id") for rows in (under("staff", "ngo_id", ngos), found["projects"], found["expenses"])]
-    found["staff"] = under("staff", "staff_id", reduce(DataFrame.unionByName, named).distinct())
-    return {name: rows.select(PACKAGE, *t[name].columns) for name, rows in found.items()}
+        add(name, "event_id", events)
+    add("donor", "donor_id", members(found["donation"], "donor_id"))
+    add("volunteer", "volunteer_id", members(found["event_volunteers"], "volunteer_id"))
+    named = [members(rows, "staff_id") for rows in (t.staff.join(ngos, "ngo_id"), found["projects"], found["expenses"])]
+    add("staff", "staff_id", reduce(DataFrame.unionByName, named).distinct())
+    return found
