@@ -94,12 +94,13 @@ def volunteer_skill_ranking(t: Tables) -> DataFrame:
 def volunteer_engagement(t: Tables, n: int = 20) -> DataFrame:
     """The n volunteers with the highest score 0.3 x events + 0.5 x hours +
     0.2 x PRESENT rows, among volunteers with a sign-up."""
-    a = rollups.volunteer_activity(t).join(
-        t.volunteer.select("volunteer_id", full_name().alias("volunteer_name"), "skills", "availability"),
-        "volunteer_id")
+    a = rollups.volunteer_activity(t).join(t.volunteer.select("volunteer_id").hint("shuffle_hash"), "volunteer_id", "left_semi")
     a = a.withColumn("engagement_score",
                      engagement_score("events_participated", "total_hours", "times_present"))
-    top = a.orderBy(F.col("engagement_score").desc(), "volunteer_id").limit(n)
+    order = F.col("engagement_score").desc(), "volunteer_id"
+    # Names are looked up for the n volunteers found, not moved for all.
+    people = t.volunteer.select("volunteer_id", full_name().alias("volunteer_name"), "skills", "availability")
+    top = a.orderBy(*order).limit(n).join(people, "volunteer_id").orderBy(*order).limit(n)
     return shape(top, "volunteer_id bigint, volunteer_name string, skills string, availability string, "
                       "events_participated bigint, total_hours decimal(16,2), times_present bigint, "
                       "engagement_score decimal(20,2)").orderBy(F.col("engagement_score").desc(), "volunteer_id")

@@ -27,6 +27,10 @@ def test_top_k_is_planned_as_top_k(spark, folder):
     assert "TakeOrderedAndProject" in plan(reports.volunteer_engagement(spark, folder))
 
 
+def test_engaged_volunteers_are_found_before_their_names(spark, folder):
+    assert plan(reports.volunteer_engagement(spark, folder)).count("TakeOrderedAndProject") == 2
+
+
 def test_scans_read_only_needed_columns(spark, folder):
     p = plan(reports.event_coverage(spark, folder))
     assert "FileScan parquet [event_id#" in p and "ev_id#" not in p
