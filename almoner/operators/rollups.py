@@ -102,11 +102,12 @@ def donor_totals(t: Tables) -> DataFrame:
 def volunteer_activity(t: Tables) -> DataFrame:
     """Per volunteer id named by a sign-up (any status, any event id): rows,
     distinct events, hours (NULL as 0) and exact PRESENT rows."""
-    signups = t.event_volunteers.select("volunteer_id", "event_id", "hours_volunteered", "participation_status")
+    signups = t.event_volunteers.select("volunteer_id", "event_id", "hours_volunteered",
+                                        (F.col("participation_status") == "PRESENT").alias("was_present"))
     per_event = deal(signups, "volunteer_id", t.event_volunteers.count()).groupBy("volunteer_id", "event_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("hours_volunteered").alias("hours"),
-        F.count_if(F.col("participation_status") == "PRESENT").alias("present"),
+        F.count_if("was_present").alias("present"),
     )
     return per_event.groupBy("volunteer_id").agg(
         F.sum("rows").alias("signups"),

@@ -108,7 +108,8 @@ def volunteer_engagement(t: Tables, n: int = 20) -> DataFrame:
 
 def volunteer_profile(t: Tables) -> DataFrame:
     """One row per volunteer: events, hours, PRESENT rows, level and engagement score."""
-    a = t.volunteer.select("volunteer_id").join(rollups.volunteer_activity(t), "volunteer_id", "left")
+    # One row for each volunteer is looked up in memory, so neither side is sorted.
+    a = t.volunteer.select("volunteer_id").join(rollups.volunteer_activity(t).hint("shuffle_hash"), "volunteer_id", "left")
     a = a.select("volunteer_id",
                  F.coalesce("events_participated", F.lit(0)).alias("events_participated"),
                  F.coalesce("total_hours", _zero_hours()).alias("total_hours"),

@@ -27,3 +27,9 @@ def test_tasks_follow_the_number_of_signups(spark, data_dir, monkeypatch, capsys
 
 def test_task_count_is_bounded_by_rows():
     assert [spread.task_count(n) for n in (0, 1, 100_001, 50_000_000, 1_000_000_000)] == [1, 1, 2, 200, 500]
+
+
+def test_profiles_are_joined_unsorted(spark, data_dir, capsys):
+    reports.volunteer_profile(spark, str(data_dir / "sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
