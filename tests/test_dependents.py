@@ -1,6 +1,8 @@
 """Rows that depend on others: references of the largest table, and packages built from stored tables."""
 
 from almoner.operators import integrity, packages
+from almoner.plans.workspace import write_table
+from almoner.sources.tables import read_tables
 from tests.fixture import hand_tables
 
 
@@ -19,3 +21,11 @@ def test_packages_read_what_was_stored(spark):
     found = packages.ngo_packages(hand_tables(spark), keep)
     assert sorted(stored) == sorted(found) and len(stored) == 10
     assert found["volunteer"].count() == 0 and found["donor"].count() == 3
+
+
+def test_rows_stay_in_place_when_few_parents_are_lost(spark, data_dir, scratch, capsys):
+    t = read_tables(spark, str(data_dir / "sf0.01"))
+    lost = {c: write_table(parents, f"{scratch}/{c}")
+            for c, parents in integrity.lost_parents(t.event_volunteers, "event_volunteers", t, t).items()}
+    integrity.flag_unsupported(t.event_volunteers, lost).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
